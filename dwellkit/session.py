@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables, staging folders and stream checkpoints below it,
-    so that a lost executor never takes a job's only copy with it.
+    so that a lost executor never takes a job's only copy with it.  Only a
+    ``local[...]`` session without the setting gets a scratch folder of its
+    own; a cluster session without it is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            path = tempfile.mkdtemp(prefix="dwellkit-local-")
         if path:
-            spark.sparkContext.setCheckpointDir(path)
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
