@@ -63,13 +63,13 @@ def missing_columns(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> list[str
     return [c for c in spec.features if c not in df.columns]
 
 
-def coerce(sheet: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def coerce(sheet: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, with_position: bool = True) -> DataFrame:
     """Feature cells to doubles (missing and unparsable cells null), plus per-cell flags.
 
-    Adds ``row_pos`` (scan order) and, per feature ``c``, ``c__missing`` and
-    ``c__failed`` booleans.
+    Adds ``row_pos`` (scan order; not on streams) and, per feature ``c``,
+    ``c__missing`` and ``c__failed`` booleans.
     """
-    df = row_positions(sheet)
+    df = row_positions(sheet) if with_position else sheet
     for c in spec.features:
         if c not in sheet.columns:
             continue

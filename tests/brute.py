@@ -47,7 +47,8 @@ def replay(signals: pd.DataFrame, settings: pd.DataFrame | None, what: str) -> l
                 if rec.get(k) is not None:
                     rec[k] = int(rec[k])
             if what == "dwell":
-                for e in machines.dwell_step(state, rec, excluded.get(user, set()), _host):
+                rec["excluded"] = _host(rec["url"]) in excluded.get(user, set())
+                for e in machines.dwell_step(state, rec):
                     out.append((user, e["seq"], e["ts"], e["tabId"], e["dwell_ms"], e["page"]))
             elif what == "interval":
                 for e in machines.interval_step(state, rec):
