@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCHEME_RE = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*):(.*)$"
+SCHEME_PREFIX_RE = r"^([A-Za-z][A-Za-z0-9+.\-]*):"
 AUTHORITY_RE = r"(?s)^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
-HTTP_REST_RE = r"(?s)^//([^/]*)(.*)$"
 TRACKABLE_PREFIXES = ("http://", "https://", "//")
 
 # Site categories of the collector: ordered (category, host substrings) rules,
@@ -52,18 +51,20 @@ def scrub_url(url: Column) -> Column:
     """Remove query and fragment and normalise scheme, host and default port.
 
     Text without a ``scheme:`` prefix, or an http(s) URL without ``//`` and a
-    host, is returned unchanged; null becomes ''.
+    host, is returned unchanged; null becomes ''.  Only prefix-anchored
+    patterns touch the whole URL, so long URLs cost little.
     """
     src = F.coalesce(url, F.lit(""))
-    has_scheme = src.rlike(SCHEME_RE)
-    cut = F.regexp_replace(src, r"(?s)[?#].*$", "")
-    scheme = F.lower(F.regexp_extract(cut, SCHEME_RE, 1))
-    rest = F.regexp_extract(cut, SCHEME_RE, 2)
+    scheme_raw = F.regexp_extract(src, SCHEME_PREFIX_RE, 1)
+    has_scheme = scheme_raw != ""
+    cut = F.regexp_extract(src, r"^[^?#]*", 0)
+    scheme = F.lower(scheme_raw)
+    rest = F.substr(cut, F.length(scheme_raw) + F.lit(2))
     is_web = scheme.isin(list(DEFAULT_PORTS))
-    authority = F.regexp_extract(rest, HTTP_REST_RE, 1)
-    path = F.regexp_extract(rest, HTTP_REST_RE, 2)
+    authority = F.regexp_extract(rest, r"^//([^/]*)", 1)
+    path = F.substr(rest, F.length(authority) + F.lit(3))
     userinfo = F.regexp_extract(authority, r"(?s)^(.*@)", 1)
-    hostport = F.regexp_replace(authority, r"(?s)^.*@", "")
+    hostport = F.substring_index(authority, "@", -1)
     host = F.regexp_replace(hostport, r":[0-9]*$", "")
     port = F.regexp_extract(hostport, r":([0-9]*)$", 1)
     default_port = F.when(scheme == "https", F.lit(DEFAULT_PORTS["https"])) \

@@ -180,7 +180,8 @@ EVENT_LOG_COLUMNS = ["user_id", "seq", "type", "ts", "url", "host", "category",
 def signals_to_events(signals: DataFrame, settings: DataFrame) -> DataFrame:
     """Dwell, visit and scroll events of consenting users, as the collector would send them."""
     from dwellkit.operators.privacy import consent_filter
-    sig = consent_filter(signals, settings)
+    # deduplicate once and cut the lineage: three operators read these rows
+    sig = distinct_signals(consent_filter(signals.select(*SIGNAL_COLUMNS), settings)).checkpoint(eager=True)
     dwell = dwell_sessions(sig, settings).withColumn("type", F.lit("dwell")) \
         .withColumn("speed_px_per_s", F.lit(None).cast("double"))
     visit = visit_events(sig, settings).withColumn("type", F.lit("visit")) \

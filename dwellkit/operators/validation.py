@@ -70,16 +70,21 @@ def coerce(sheet: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, with_position: bo
     ``c__missing`` and ``c__failed`` booleans.
     """
     df = row_positions(sheet) if with_position else sheet
-    for c in spec.features:
-        if c not in sheet.columns:
-            continue
-        text = F.col(c).cast("string")
-        missing = is_missing_text(text)
-        value = F.when(~missing, parse_decimal(text))
-        df = df.withColumn(f"{c}__missing", missing) \
-            .withColumn(f"{c}__failed", ~missing & value.isNull()) \
-            .withColumn(c, value)
-    return df
+    present = [c for c in spec.features if c in sheet.columns]
+    texts = {c: F.col(c).cast("string") for c in present}
+    missing = {c: is_missing_text(texts[c]) for c in present}
+    flags = df.select(*[F.col(c) for c in df.columns if c not in present],
+                      *[texts[c].alias(f"{c}__text") for c in present],
+                      *[missing[c].alias(f"{c}__missing") for c in present])
+    # the parse of each cell is written once and its failure flag derived from it
+    parsed = flags.select(*[F.col(c) for c in flags.columns if not c.endswith("__text")],
+                          *[F.when(~F.col(f"{c}__missing"), parse_decimal(F.col(f"{c}__text")))
+                            .alias(c) for c in present])
+    out = parsed.select(*parsed.columns,
+                        *[(~F.col(f"{c}__missing") & F.col(c).isNull()).alias(f"{c}__failed")
+                          for c in present])
+    return out.select(*[c for c in sheet.columns if c in out.columns or c in present],
+                      *[c for c in out.columns if c not in sheet.columns])
 
 
 def conversion_counts(coerced: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

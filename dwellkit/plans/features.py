@@ -169,7 +169,9 @@ def training_rows(coerced: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split labelled rows into (kept, quarantined); quarantined rows carry their reasons."""
     lab = labelled(coerced)
     bad = V.failing_rows(lab)
-    flagged = lab.withColumn("_bad", bad)
+    # Materialise the flag: the rule expressions are large, and filtering
+    # and joining on them directly makes constraint inference explode.
+    flagged = lab.withColumn("_bad", bad).checkpoint(eager=True)
     kept = flagged.where(~F.col("_bad")).drop("_bad")
     quarantined = flagged.where(F.col("_bad")).drop("_bad")
     reasons = V.failures(quarantined).groupBy("row_pos").agg(

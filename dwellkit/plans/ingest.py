@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.operators import accounts
-from dwellkit.session import read_table, run_dir
+from dwellkit.session import read_table, run_dir, spread
 from dwellkit.sources import uploads as U
 
 EVENT_COLUMNS = ["batch_id", "pos", "user_id", "received_at", "ts", "type", "url", "host",
@@ -15,13 +15,13 @@ EVENT_COLUMNS = ["batch_id", "pos", "user_id", "received_at", "ts", "type", "url
 
 def screen_upload_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accept or reject every uploaded body whole and count its rows."""
-    s = U.screen_batches(read_table(spark, source_dir, "upload_batches"))
+    s = U.screen_batches(spread(read_table(spark, source_dir, "upload_batches")))
     return s.select("batch_id", "format", "accepted", "reason", "n_rows")
 
 
 def attribute_upload_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Owner of every upload by bearer token, telling a missing token from an unknown one."""
-    a = U.attribute_batches(read_table(spark, source_dir, "upload_batches"),
+    a = U.attribute_batches(spread(read_table(spark, source_dir, "upload_batches")),
                             read_table(spark, source_dir, "users"))
     return a.select("batch_id", "token", "status", "user_id")
 
@@ -50,7 +50,7 @@ def land_uploads(spark: SparkSession, batches: DataFrame, users: DataFrame, fmt:
 def ingest_event_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land accepted event uploads as attributed event rows, one per array element."""
     out = run_dir(spark, "event_uploads")
-    rows = land_uploads(spark, read_table(spark, source_dir, "upload_batches"),
+    rows = land_uploads(spark, spread(read_table(spark, source_dir, "upload_batches")),
                         read_table(spark, source_dir, "users"), "events", out)
     return rows.select(*EVENT_COLUMNS)
 
@@ -58,7 +58,7 @@ def ingest_event_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
 def ingest_visit_uploads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land accepted visit uploads as attributed page intervals."""
     out = run_dir(spark, "visit_uploads")
-    rows = land_uploads(spark, read_table(spark, source_dir, "upload_batches"),
+    rows = land_uploads(spark, spread(read_table(spark, source_dir, "upload_batches")),
                         read_table(spark, source_dir, "users"), "visits", out)
     return rows.select("batch_id", "pos", "user_id", "url", "title", "start_time", "end_time",
                        "duration_seconds", "tab_id", "window_id")

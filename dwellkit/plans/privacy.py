@@ -5,41 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellkit.operators import privacy as P
-from dwellkit.session import read_table, run_dir
+from dwellkit.session import read_table, run_dir, spread
 from dwellkit.sources.sinks import replace_partitions
 
 
 def consent_filter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events of users with collection enabled (no settings row counts as enabled)."""
-    return P.consent_filter(read_table(spark, source_dir, "raw_events"),
+    return P.consent_filter(spread(read_table(spark, source_dir, "raw_events")),
                             read_table(spark, source_dir, "user_settings"))
 
 
 def exclude_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events minus those on hosts the user excluded."""
-    return P.exclude_hosts(read_table(spark, source_dir, "raw_events"),
+    return P.exclude_hosts(spread(read_table(spark, source_dir, "raw_events")),
                            read_table(spark, source_dir, "user_settings"))
 
 
 def scrub_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every event's URL without query and fragment, normalised."""
-    return P.scrubbed_urls(read_table(spark, source_dir, "raw_events"))
+    return P.scrubbed_urls(spread(read_table(spark, source_dir, "raw_events")))
 
 
 def extract_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every event's host parsed from its URL."""
-    return P.url_hosts(read_table(spark, source_dir, "raw_events"))
+    return P.url_hosts(spread(read_table(spark, source_dir, "raw_events")))
 
 
 def categorize_sites(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every event's site category from its URL host."""
-    return P.url_categories(read_table(spark, source_dir, "raw_events"))
+    return P.url_categories(spread(read_table(spark, source_dir, "raw_events")))
 
 
 def privacy_scrub_log(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """Write the shareable log partitioned by local date; a rerun replaces its partitions."""
     path = table_path or f"{run_dir(spark, 'scrubbed_log')}/log"
-    log = P.scrub_log(read_table(spark, source_dir, "raw_events"),
+    log = P.scrub_log(spread(read_table(spark, source_dir, "raw_events")),
                       read_table(spark, source_dir, "user_settings"))
     replace_partitions(log, path, "local_date")
     return spark.read.parquet(path).select(*log.columns)

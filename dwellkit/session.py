@@ -69,3 +69,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder (reliable, not local)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over all cores before heavy per-row work.
+
+    A table stored as one row group is read by a single task; parsing JSON
+    or URLs row by row would then run on one core.  When the scan already
+    has at least as many partitions as the cluster has cores (any large
+    table), this returns ``df`` unchanged and adds no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
