@@ -272,3 +272,20 @@ REPAIR_SESSION_ORDER_SQL = (
     "coalesce(session_length_max, a) AS mx, coalesce(session_length_mean, b) AS mn FROM c, m) "
     "SELECT user_id, period_start, CASE WHEN mx < mn THEN mn ELSE mx END AS session_length_max, "
     "CASE WHEN mx < mn THEN mx ELSE mn END AS session_length_mean FROM f")
+
+
+VALIDATION_ISSUES_SQL = f"""
+WITH conv AS ({COERCE_FEATURE_NUMBERS_SQL}),
+fails AS (
+  SELECT "column", 'ratio_out_of_bounds(0~1)' AS rule FROM ({RATIO_BOUND_FAILURES_SQL})
+  UNION ALL SELECT "column", 'negative_value' FROM ({NEGATIVE_VALUE_FAILURES_SQL})
+  UNION ALL SELECT "column", 'integer_required' FROM ({INTEGER_FAILURES_SQL})
+  UNION ALL SELECT "column", 'max>=mean' FROM ({MAX_MEAN_FAILURES_SQL})
+  UNION ALL SELECT "column", 'daily_zero => ratio_zero' FROM ({ZERO_USAGE_FAILURES_SQL})
+), all_issues AS (
+  SELECT "column", 'type_conversion_failed' AS rule, CAST(failed AS BIGINT) AS count, 'problem' AS type FROM conv
+  UNION ALL SELECT "column", rule, CAST(count(*) AS BIGINT), 'problem' FROM fails GROUP BY ALL
+  UNION ALL SELECT "column", rule, count, type FROM ({WEEKLY_DAILY_WARNINGS_SQL})
+)
+SELECT * FROM all_issues WHERE count > 0
+"""

@@ -158,3 +158,23 @@ SELECT user_id, CAST(DATE '1970-01-01' + CAST(wk AS INTEGER) AS DATE) AS week_st
        CASE WHEN t > 0 THEN CAST(coalesce(p, 0) AS DOUBLE) / CAST(t AS DOUBLE) ELSE 0.0 END AS share
 FROM g
 """
+
+
+_VALID_PHQ9_SQL = RISK_BANDS_SQL.split("SELECT submission_id, user_id, CAST(s AS BIGINT)")[0]
+
+INGEST_PHQ9_SUBMISSIONS_SQL = _VALID_PHQ9_SQL + """
+SELECT submission_id, user_id, submission_date, CAST(s AS BIGINT) AS total_score
+FROM v WHERE s = floor(s) AND s BETWEEN 0 AND 27
+"""
+
+PHQ9_GUIDANCE_CARDS_SQL = _VALID_PHQ9_SQL + """
+, ok AS (SELECT * FROM v WHERE s = floor(s) AND s BETWEEN 0 AND 27),
+latest AS (
+  SELECT user_id, arg_max(submission_id, (submission_date, submission_id)) AS submission_id,
+         arg_max(s, (submission_date, submission_id)) AS s
+  FROM ok GROUP BY user_id
+)
+SELECT l.user_id, l.submission_id, g.band, g.position, g.title, g.body
+FROM latest l JOIN guide_cards g
+  ON g.band = CASE WHEN l.s <= 9 THEN 'low' WHEN l.s <= 14 THEN 'medium' ELSE 'high' END
+"""
