@@ -75,19 +75,29 @@ def carry_backward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]
     return _lookup(df, keys, order_cols, values, False, include_current, bucket_ms, ts_col)
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column,
-                name: str, bucket_ms: int = DEFAULT_BUCKET_MS, ts_col: str = "ts") -> DataFrame:
-    """Add the running sum of ``value`` within ``keys`` in order, split by time bucket."""
+def running_sums(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
+                 values: Mapping[str, Column], bucket_ms: int = DEFAULT_BUCKET_MS,
+                 ts_col: str = "ts") -> DataFrame:
+    """Add running sums of several values within ``keys`` in order, split by time bucket."""
     bucket = "_bucket"
-    base = df.withColumn(bucket, F.floor(F.col(ts_col) / F.lit(bucket_ms))) \
-        .withColumn("_val", F.coalesce(value, F.lit(0)))
+    names = list(values)
+    base = df.withColumn(bucket, F.floor(F.col(ts_col) / F.lit(bucket_ms)))
+    for n in names:
+        base = base.withColumn(f"_v_{n}", F.coalesce(values[n], F.lit(0)))
     w_local = Window.partitionBy(*keys, bucket).orderBy(*order_cols) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    local = base.withColumn("_local", F.sum("_val").over(w_local))
-    totals = base.groupBy(*keys, bucket).agg(F.sum("_val").alias("_total"))
+    local = base.select(*base.columns, *[F.sum(f"_v_{n}").over(w_local).alias(f"_l_{n}") for n in names])
+    totals = base.groupBy(*keys, bucket).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
     w_carry = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, bucket, F.coalesce(F.sum("_total").over(w_carry), F.lit(0))
-                          .alias("_carry"))
-    return local.join(carry, [*keys, bucket], "left") \
-        .withColumn(name, F.col("_local") + F.col("_carry")) \
-        .drop(bucket, "_val", "_local", "_carry")
+    carry = totals.select(*keys, bucket, *[F.coalesce(F.sum(f"_t_{n}").over(w_carry), F.lit(0))
+                                           .alias(f"_c_{n}") for n in names])
+    out = local.join(carry, [*keys, bucket], "left")
+    out = out.select(*[c for c in df.columns],
+                     *[(F.col(f"_l_{n}") + F.col(f"_c_{n}")).alias(n) for n in names])
+    return out
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], value: Column,
+                name: str, bucket_ms: int = DEFAULT_BUCKET_MS, ts_col: str = "ts") -> DataFrame:
+    """Add the running sum of ``value`` within ``keys`` in order, split by time bucket."""
+    return running_sums(df, keys, order_cols, {name: value}, bucket_ms, ts_col)
