@@ -11,7 +11,7 @@ from dwellkit.operators import guidance as G
 from dwellkit.operators import insights as I
 from dwellkit.operators.metrics import METRIC_COLUMNS, range_metrics
 from dwellkit.plans.ingest import phq9_table
-from dwellkit.plans.metrics import STUDY_FIRST_DAY
+from dwellkit.plans.metrics import STUDY_FIRST_DAY, _period_metrics_sql
 from dwellkit.session import read_table, run_dir
 from dwellkit.sources.sinks import upsert_partitions
 
@@ -178,3 +178,39 @@ SELECT l.user_id, l.submission_id, g.band, g.position, g.title, g.body
 FROM latest l JOIN guide_cards g
   ON g.band = CASE WHEN l.s <= 9 THEN 'low' WHEN l.s <= 14 THEN 'medium' ELSE 'high' END
 """
+
+
+_WTD_SELECT = """
+SELECT m.user_id, to_timestamp((m.p * 86400000 - 32400000) / 1000) AS period_start,
+       to_timestamp(((m.p + 1) * 86400000 - 32400000) / 1000) AS period_end,
+       m.total_usage AS total_usage_daily,
+       floor(coalesce(w.wtd, 0) / 60000.0::DOUBLE * 100 + 0.5) / 100 AS total_usage_weekly,
+       m.late_night_ratio, m.sns_ent_ratio, m.session_length_max, m.session_length_mean,
+       m.bounce_ratio, m.avg_tab_cnt, CAST(m.search_freq AS DOUBLE) AS search_freq, m.repeat_site_ratio
+FROM metrics m LEFT JOIN (
+  SELECT d.user_id, d.p, CAST(sum(e.dwell_ms) AS BIGINT) AS wtd
+  FROM (SELECT DISTINCT user_id, p FROM metrics) d
+  JOIN raw_events e ON e.user_id = d.user_id AND e.type = 'dwell' AND e.dwell_ms IS NOT NULL
+   AND e.ts BETWEEN (d.p - (((d.p - 4) % 7) + 7) % 7) * 86400000 - 32400000
+                AND (d.p + 1) * 86400000 - 32400000
+  GROUP BY ALL) w ON w.user_id = m.user_id AND w.p = m.p
+"""
+
+BUILD_FEATURE_TABLE_SQL = _period_metrics_sql(1, 0, True, _WTD_SELECT)
+
+LABEL_FEATURE_ROWS_SQL = _period_metrics_sql(1, 0, True, f"""
+SELECT k.user_id, to_timestamp((k.p * 86400000 - 32400000) / 1000) AS period_start,
+       f.submission_id, f.total_score,
+       CAST(CASE WHEN f.total_score IS NULL THEN NULL WHEN f.total_score >= 10 THEN 1 ELSE 0 END
+            AS INTEGER) AS depression_label
+FROM (SELECT DISTINCT user_id, p FROM metrics) k
+LEFT JOIN (
+  SELECT k2.user_id, k2.p,
+         arg_min(q.submission_id, (q.submission_date, q.submission_id)) AS submission_id,
+         arg_min(q.total_score, (q.submission_date, q.submission_id)) AS total_score
+  FROM (SELECT DISTINCT user_id, p FROM metrics) k2
+  JOIN ({INGEST_PHQ9_SUBMISSIONS_SQL}) q ON q.user_id = k2.user_id
+   AND epoch_ms(q.submission_date) BETWEEN k2.p * 86400000 - 32400000
+                                       AND k2.p * 86400000 - 32400000 + 14 * 86400000
+  GROUP BY ALL) f ON f.user_id = k.user_id AND f.p = k.p
+""")
