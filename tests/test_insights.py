@@ -2,6 +2,7 @@ import pytest
 
 from dwellkit.operators import guidance as G
 from dwellkit.plans import features as PF
+from dwellkit.plans import ingest as PI
 from dwellkit.plans import insights as PN
 from tests.oracle import compare
 
@@ -12,8 +13,7 @@ from tests.oracle import compare
     (PN.positive_content_share, PN.POSITIVE_CONTENT_SHARE_SQL),
     (PN.build_feature_table, PN.BUILD_FEATURE_TABLE_SQL),
     (PN.label_feature_rows, PN.LABEL_FEATURE_ROWS_SQL),
-    (PN.ingest_phq9_submissions if hasattr(PN, "ingest_phq9_submissions") else PN.phq9_table,
-     PN.INGEST_PHQ9_SUBMISSIONS_SQL),
+    (PI.ingest_phq9_submissions, PN.INGEST_PHQ9_SUBMISSIONS_SQL),
     (PN.phq9_guidance_cards, PN.PHQ9_GUIDANCE_CARDS_SQL),
     (PF.validation_issues, PF.VALIDATION_ISSUES_SQL),
 ])
