@@ -11,7 +11,7 @@ from dwellkit.operators import guidance as G
 from dwellkit.operators import insights as I
 from dwellkit.operators.metrics import METRIC_COLUMNS, range_metrics
 from dwellkit.plans.ingest import phq9_table
-from dwellkit.plans.metrics import STUDY_FIRST_DAY, _period_metrics_sql
+from dwellkit.plans.metrics import STUDY_FIRST_DAY, _period_metrics_sql, metrics_sql_over
 from dwellkit.session import read_table, run_dir
 from dwellkit.sources.sinks import upsert_partitions
 
@@ -214,3 +214,22 @@ LEFT JOIN (
                                        AND k2.p * 86400000 - 32400000 + 14 * 86400000
   GROUP BY ALL) f ON f.user_id = k.user_id AND f.p = k.p
 """)
+
+
+RANGE_METRICS_BEFORE_PHQ9_SQL = metrics_sql_over(f"""q AS ({INGEST_PHQ9_SUBMISSIONS_SQL}),
+rows AS (
+  SELECT e.user_id, e.type, e.host, e.category, e.dwell_ms, e."count",
+         CAST(floor(((e.ts + 32400000) % 86400000) / 3600000.0::DOUBLE) AS INTEGER) AS hr,
+         q.submission_id AS p
+  FROM raw_events e JOIN q ON e.user_id = q.user_id
+   AND e.ts BETWEEN epoch_ms(q.submission_date) - 7 * 86400000 AND epoch_ms(q.submission_date)
+)""", """
+SELECT q.submission_id, q.user_id, q.total_score,
+       coalesce(m.total_usage, 0.0) AS total_usage, coalesce(m.late_night_ratio, 0.0) AS late_night_ratio,
+       coalesce(m.sns_ent_ratio, 0.0) AS sns_ent_ratio,
+       coalesce(m.session_length_max, 0.0) AS session_length_max,
+       coalesce(m.session_length_mean, 0.0) AS session_length_mean,
+       coalesce(m.bounce_ratio, 0.0) AS bounce_ratio, coalesce(m.avg_tab_cnt, 0.0) AS avg_tab_cnt,
+       CAST(coalesce(m.search_freq, 0) AS BIGINT) AS search_freq,
+       coalesce(m.repeat_site_ratio, 0.0) AS repeat_site_ratio
+FROM q LEFT JOIN metrics m ON m.p = q.submission_id""")

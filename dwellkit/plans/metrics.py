@@ -102,8 +102,7 @@ def _period_metrics_sql(period_days: int, anchor_days: int, inclusive: bool, sel
     twin = (f"UNION ALL SELECT user_id, type, host, category, dwell_ms, \"count\", hr, p - {period_days} "
             f"FROM ev WHERE lms % 86400000 = 0 AND (dn - {anchor_days}) % {period_days} = 0"
             if inclusive else "")
-    return f"""
-WITH ev AS (
+    rows = f"""ev AS (
   SELECT user_id, type, host, category, dwell_ms, "count",
          ts + 32400000 AS lms,
          CAST(floor((ts + 32400000) / 86400000.0::DOUBLE) AS BIGINT) AS dn,
@@ -114,7 +113,17 @@ WITH ev AS (
   FROM raw_events
 ), rows AS (
   SELECT user_id, type, host, category, dwell_ms, "count", hr, p FROM ev {twin}
-), hosts AS (
+)"""
+    return metrics_sql_over(rows, select)
+
+
+def metrics_sql_over(rows_ctes: str, select: str) -> str:
+    """DuckDB statement of the nine metrics per ``(user_id, p)`` of a ``rows`` CTE.
+
+    ``rows`` must have ``user_id, type, host, category, dwell_ms, count, hr, p``.
+    """
+    return f"""
+WITH {rows_ctes}, hosts AS (
   SELECT user_id, p, host,
          count(*) FILTER (WHERE type = 'dwell') AS dwell_rows,
          sum(dwell_ms) FILTER (WHERE type = 'dwell') AS host_ms,

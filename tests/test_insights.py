@@ -13,6 +13,7 @@ from tests.oracle import compare
     (PN.positive_content_share, PN.POSITIVE_CONTENT_SHARE_SQL),
     (PN.build_feature_table, PN.BUILD_FEATURE_TABLE_SQL),
     (PN.label_feature_rows, PN.LABEL_FEATURE_ROWS_SQL),
+    (PN.range_metrics_before_phq9, PN.RANGE_METRICS_BEFORE_PHQ9_SQL),
     (PI.ingest_phq9_submissions, PN.INGEST_PHQ9_SUBMISSIONS_SQL),
     (PN.phq9_guidance_cards, PN.PHQ9_GUIDANCE_CARDS_SQL),
     (PF.validation_issues, PF.VALIDATION_ISSUES_SQL),
