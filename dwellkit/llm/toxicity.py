@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,26 +98,21 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
     return np.frombuffer(found[0]["at"], "<i8"), np.frombuffer(found[0]["w"], "<f8")
 
 
-def score(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray], bits: int = Settings.bits
-          ) -> DataFrame:
-    """One row ``doc_id, score`` per document, from its whole text.
-
-    Null and empty texts get the score of the bias alone.  Repeated rows are
-    scored each; other columns are ignored.
-    """
+def scorer(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray], bits: int = Settings.bits
+           ) -> Column:
+    """The score of each whole ``text`` as a column; null and empty texts get the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         at, w = shared.value
         table = np.zeros((1 << bits) + 1, np.float32)
         table[at] = w
-        bias = float(table[-1])
-        for doc_id, text in rows:
-            total = bias + float(table[features(text, bits)].sum(dtype=float))
-            yield doc_id, 1 / (1 + np.exp(-np.clip(total, -35, 35)))
+        for texts in batches:
+            total = np.array([table[features(t, bits)].sum(dtype=float) for t in texts], float)
+            yield pd.Series(1 / (1 + np.exp(-np.clip(total + table[-1], -35, 35))))
 
-    return map_rows(docs.select("doc_id", F.col("text").cast("binary")),
-                    "doc_id bigint, score double", run)
+    return score(F.col("text").cast("binary"))
 
 
 def held_out(doc_id: Column | str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
@@ -127,8 +123,19 @@ def held_out(doc_id: Column | str = "doc_id", folds: int = 4, fold: int = 2) ->
 
 def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
              settings: Settings = Settings()) -> DataFrame:
-    """Train on the labels outside the held-out fold and score every document."""
+    """Train on the labels outside the held-out fold and score every document.
+
+    One row ``doc_id, held_out, score, predicted`` per document.  Repeated
+    rows are scored each; other columns are ignored.
+    """
+    weights = train(docs, labels.where(~held_out()), settings)
+    scored = docs.select("doc_id", scorer(docs, weights, settings.bits).alias("score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def clean(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
+          settings: Settings = Settings()) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
     weights = train(docs, labels.where(~held_out()), settings)
-    return score(docs, weights, settings.bits).select(
-        "doc_id", held_out().alias("held_out"), "score",
-        (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return docs.where(scorer(docs, weights, settings.bits) < threshold)
