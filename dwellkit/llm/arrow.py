@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),
@@ -19,10 +19,29 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema([(name, TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
 
 
+def keep_batches_small(spark: SparkSession, rows: int = 1000) -> None:
+    """Send fewer rows to Python at once than Spark's default, as texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], size: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Join record batches until they have ``size`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= size:
+            yield pa.concat_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.concat_batches(held)
+
+
 def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of record batches as tuples."""
+    """The rows of record batches as tuples; few of a batch's texts are Python objects at once."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        for start in range(0, len(batch), 100):
+            yield from zip(*(c.to_pylist() for c in batch.slice(start, 100).columns))
 
 
 def map_rows(df: DataFrame, ddl: str, function: Callable[[Iterator[tuple]], Iterator[tuple]],

@@ -28,14 +28,14 @@ from dwellkit.llm.text import shingles
 from dwellkit.session import cut_lineage
 
 #: Matrix entries in one block of columns.
-BLOCK_ENTRIES = 4_000_000
+BLOCK_ENTRIES = 2_000_000
 #: Matrix entries gathered by a task before it cuts them into blocks.
-BUFFER_ENTRIES = 1_000_000
+BUFFER_ENTRIES = 400_000
 
 #: 64-bit words in a set's parity sketch.
 SKETCH_WORDS = 8
 #: Turns in which groups of copies are tied together before all pairs across groups are compared.
-TIE_TURNS = 2
+TIE_TURNS = 3
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:

@@ -25,7 +25,7 @@ class Settings:
     bits: int = 22
     alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 6.0
     l2: float = 0.1
     passes: int = 5
     max_rows: int = 20_000
@@ -39,30 +39,28 @@ def features(text: bytes | None, bits: int) -> np.ndarray:
 
 
 def ftrl(examples: list[tuple[np.ndarray, int]], s: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Fit on ``(positions, label)`` pairs; returns the positions and weights that are not zero.
+    """Fit on ``(positions, label)`` pairs; returns positions and weights that the penalty leaves.
 
     The last position, ``1 << bits``, is the bias, which has no L1 penalty.
     """
     size = 1 << s.bits
-    z, n = np.zeros(size + 1), np.zeros(size + 1)
-    l1 = np.full(size + 1, s.l1)
-    l1[size] = 0
+    z, n = np.zeros(size + 1, np.float32), np.zeros(size + 1, np.float32)
 
-    def weights(at: np.ndarray | slice) -> np.ndarray:
-        shrunk = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1[at], 0)
+    def weights(at: np.ndarray) -> np.ndarray:
+        pull = z[at].astype(float)
+        shrunk = np.sign(pull) * np.maximum(np.abs(pull) - np.where(at == size, 0, s.l1), 0)
         return -shrunk / ((s.beta + np.sqrt(n[at])) / s.alpha + s.l2)
 
-    rows = [(np.append(x, size), y) for x, y in examples]
     for _ in range(s.passes):
-        for at, y in rows:
+        for x, y in examples:
+            at = np.append(x, size)
             w = weights(at)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - y
             grown = n[at] + g * g
             z[at] += g - (np.sqrt(grown) - np.sqrt(n[at])) / s.alpha * w
             n[at] = grown
-    w = weights(slice(None))
-    kept = np.flatnonzero(w)
-    return kept, w[kept]
+    kept = np.append(np.flatnonzero(np.abs(z[:size]) > s.l1), size)
+    return kept, weights(kept)
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
@@ -86,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
             yield place, toxic, features(text, settings.bits).astype("<i4").tobytes()
 
     def fit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        examples = [(np.frombuffer(x, "<i4").astype(np.int64), y) for _, y, x in rows]
+        examples = [(np.frombuffer(x, "<i4"), y) for _, y, x in rows]
         at, w = ftrl(examples, settings)
         yield at.astype("<i8").tobytes(), w.astype("<f8").tobytes()
 
