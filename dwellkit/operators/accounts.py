@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from dwellkit.functions.numbers import strip_ws
 
-MAX_ROUNDS = 10_000
-
 
 def _order_key():
     return F.struct(F.col("requested_at"), F.col("request_id"))
@@ -44,9 +42,7 @@ def settle_registrations(users: DataFrame, requests: DataFrame) -> tuple[DataFra
     open_ = req.join(taken_tokens, "api_token", "left_anti").withColumn("k", _order_key())
     open_ = open_.checkpoint(eager=True)
     accepted_parts = []
-    for _ in range(MAX_ROUNDS):
-        if open_.isEmpty():
-            break
+    while not open_.isEmpty():  # every round settles at least the earliest open request
         by_id = Window.partitionBy("user_id")
         by_tok = Window.partitionBy("api_token")
         marked = open_.withColumn("first_id", F.min("k").over(by_id) == F.col("k")) \

@@ -55,6 +55,10 @@ def approx_medians(df: DataFrame, cols, relative_error: float = 0.01) -> DataFra
                  F.col(f"{c}__fill").cast("double").alias("fill")) for c in cols])))
 
 
+#: The first whole number beyond a 64-bit integer.
+LONG_END = float(2**63)
+
+
 def fill_medians(df: DataFrame, medians: dict) -> DataFrame:
     """Null cells take their column's median; an all-null column stays null."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians.get(c)).cast("double"))
@@ -62,9 +66,14 @@ def fill_medians(df: DataFrame, medians: dict) -> DataFrame:
 
 
 def fill_round_integer(df: DataFrame, median: float | None, col: str = INTEGER_FEATURE) -> DataFrame:
-    """Fill with the median, then round every value half to even into a whole number."""
-    filled = F.coalesce(F.col(col), F.lit(median).cast("double"))
-    return df.withColumn(col, F.bround(filled, 0).cast("long"))
+    """Fill with the median, then round every value half to even into a whole number.
+
+    Values beyond a 64-bit integer take its nearest end.
+    """
+    filled = F.bround(F.coalesce(F.col(col), F.lit(median).cast("double")), 0)
+    inside = F.when(F.abs(filled) < LONG_END, filled).cast("long")
+    end = F.when(filled >= LONG_END, F.lit(2**63 - 1)).when(filled <= -LONG_END, F.lit(-2**63))
+    return df.withColumn(col, F.coalesce(inside, end))
 
 
 def clip_ratios(df: DataFrame, cols=RATIO_FEATURES) -> DataFrame:

@@ -75,22 +75,26 @@ def dwell_sessions(signals: DataFrame, settings: DataFrame,
     A stay opens on an activate or focus of a tab with a page, or a
     recording navigate of the active tab; it closes at the user's next
     activate, focus or blur, or the tab's next trackable navigate or remove,
-    whichever comes first.  Time on an untrackable page stays credited to the
+    whichever comes first.  A stay that opens meanwhile replaces the running
+    one, which then emits nothing.  Time on an untrackable page stays credited to the
     tab's previous page.  Stays never closed emit nothing.
     """
     s = _page_states(signals, settings)
     kind = F.col("kind")
     opens = ((kind.isin("activate", "focus") & F.col("page").isNotNull())
              | (F.col("recording") & F.coalesce(F.col("is_active"), F.lit(False))))
+    opens = opens & F.col("tab_id").isNotNull()
     s = s.withColumn("opens", F.coalesce(opens, F.lit(False)))
     closer = F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"))
     s = carry_backward(s, ["user_id"], ORDER,
-                       {"user_close": F.when(kind.isin("activate", "focus", "blur"), closer)})
+                       {"user_close": F.when(kind.isin("activate", "focus", "blur"), closer),
+                        "next_open": F.when(F.col("opens"), closer)})
     tabbed = s.where(F.col("tab_id").isNotNull())
     tabbed = carry_backward(tabbed, ["user_id", "tab_id"], ORDER, {
         "tab_close": F.when(F.col("trackable") | (kind == "remove"), closer)})
     stays = tabbed.where(F.col("opens")).withColumn(
         "close", F.least(F.col("user_close"), F.col("tab_close"))).where(F.col("close").isNotNull())
+    stays = stays.where(F.coalesce(F.col("next_open") >= F.col("close"), F.lit(True)))
     stays = stays.withColumn("dwell_ms", F.col("close.ts") - F.col("ts")) \
         .where(F.col("dwell_ms") > min_stay_ms)
     page_host = host_of_url(F.col("page"))

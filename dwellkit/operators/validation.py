@@ -123,7 +123,7 @@ def failure_records(coerced: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> lis
         recs.append(rec(n, c, NEGATIVE_RULE, F.col(c) < 0, F.col(c)))
         n += 1
     for c in _present(coerced, spec.integers):
-        recs.append(rec(n, c, INTEGER_RULE, F.col(c) != F.floor(F.col(c)), F.col(c)))
+        recs.append(rec(n, c, INTEGER_RULE, F.col(c) % 1 != 0, F.col(c)))
         n += 1
     if {"session_length_max", "session_length_mean"} <= set(coerced.columns):
         mx, mean = F.col("session_length_max"), F.col("session_length_mean")

@@ -50,6 +50,13 @@ def _is_object_text(text: Column) -> Column:
     return F.get_json_object(text, "$").startswith("{")
 
 
+def _is_json(text: Column) -> Column:
+    """True when the whole text is one JSON value; a list around it exposes what follows."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+            & F.try_variant_get(listed, "$[1]", "variant").isNull())
+
+
 def screen_batches(batches: DataFrame) -> DataFrame:
     """Accept or reject each body whole: adds ``accepted``, ``reason``, ``n_rows``, ``items``.
 
@@ -59,7 +66,7 @@ def screen_batches(batches: DataFrame) -> DataFrame:
     of each array element, for the flattening step.
     """
     body = F.col("body")
-    parsed = F.get_json_object(body, "$").isNotNull()
+    parsed = F.get_json_object(body, "$").isNotNull() & _is_json(body)
     event_items = F.from_json(body, "events array<string>").getField("events")
     visit_items = F.from_json(body, "array<string>")
     is_events = F.col("format") == "events"
@@ -120,12 +127,17 @@ def flatten_event_batches(screened: DataFrame) -> DataFrame:
                            F.posexplode("items").alias("pos", "item"))
     raw, nums, bools, _ = _typed_item(F.col("item"), EVENT_STRING_FIELDS, EVENT_INT_FIELDS,
                                       ["speed_px_per_s"])
-    rows = rows.select("batch_id", "pos", "user_id", "received_at",
-                       raw.alias("r"), nums.alias("n"), bools.alias("b"))
+    rows = rows.select("batch_id", "pos", "user_id", "received_at", raw.alias("r"),
+                       nums.alias("n"), bools.alias("b"), F.try_parse_json("item").alias("v"))
     r, n, b = F.col("r"), F.col("n"), F.col("b")
 
+    def is_text(name: str) -> Column:
+        value = F.try_variant_get(F.col("v"), f"$.{name}", "variant")
+        return F.schema_of_variant(value) == "STRING"
+
     def s(name: str) -> Column:
-        return _string_field(r.getField(name), n.getField(name), b.getField(name))
+        guessed = _string_field(r.getField(name), n.getField(name), b.getField(name))
+        return F.when(is_text(name), r.getField(name)).when(is_text(name).isNull(), guessed)
 
     def i(name: str) -> Column:
         return _integer_field(r.getField(name), n.getField(name))
@@ -136,7 +148,8 @@ def flatten_event_batches(screened: DataFrame) -> DataFrame:
         F.coalesce(s("type"), F.lit("unknown")).alias("type"),
         s("url").alias("url"), s("host").alias("host"), s("category").alias("category"),
         i("tabId").alias("tabId"), i("dwell_ms").alias("dwell_ms"),
-        n.getField("speed_px_per_s").alias("speed_px_per_s"), i("count").alias("count"))
+        F.when(~F.coalesce(is_text("speed_px_per_s"), F.lit(False)), n.getField("speed_px_per_s"))
+        .alias("speed_px_per_s"), i("count").alias("count"))
 
 
 def iso_instant(text: Column) -> Column:
@@ -188,7 +201,7 @@ def parse_phq9(submissions: DataFrame, users: DataFrame) -> DataFrame:
     attributed = attribute_batches(submissions, users)
     body = F.col("body")
     score = F.from_json(body, "total_score double").getField("total_score")
-    is_obj = F.coalesce(_is_object_text(body), F.lit(False))
+    is_obj = F.coalesce(_is_object_text(body) & _is_json(body), F.lit(False))
     reason = (F.when(F.col("status") != "ok", F.concat(F.col("status"), F.lit("_token")))
               .when(~is_obj, F.lit("unparsable"))
               .when(score.isNull(), F.lit("score_not_a_number"))
