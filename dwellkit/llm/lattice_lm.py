@@ -25,7 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellkit.llm.arrow import arrow_schema, map_rows
+from dwellkit.llm.arrow import arrow_schema, gathered, map_rows
 from dwellkit.llm.text import BASE, mix
 from dwellkit.session import run_dir
 
@@ -147,7 +147,7 @@ def expected_units(words: DataFrame, path: str, weights: np.ndarray) -> np.ndarr
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units, total = units_of(path), 0
-        for batch in batches:
+        for batch in gathered(batches):
             texts = [w.decode() for w in batch.column(0).to_pylist()]
             for at in by_length(texts) if texts else ():
                 total = total + lattice(units, weights, [texts[i] for i in at], np.ones(len(at)))
@@ -216,7 +216,7 @@ def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) ->
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = units_of(vocabulary_file)
-        for batch in batches:
+        for batch in gathered(batches):
             texts = [w.decode() for w in batch.column(0).to_pylist()]
             log = np.empty(len(texts))
             for at in by_length(texts) if texts else ():
