@@ -19,6 +19,13 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return pa.schema([(name, TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
 
 
+def table_of(rows: list[tuple], ddl: str) -> pa.Table:
+    """A table of rows, which may be none."""
+    schema = arrow_schema(ddl)
+    columns = zip(*rows) if rows else [[]] * len(schema)
+    return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def keep_batches_small(spark: SparkSession, rows: int = 1000) -> None:
     """Send fewer rows to Python at once than Spark's default, as texts can be long."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)

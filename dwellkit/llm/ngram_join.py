@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellkit.llm.arrow import arrow_schema, map_rows
+from dwellkit.llm.arrow import map_rows, table_of
 from dwellkit.llm.components import components
 from dwellkit.llm.text import shingles
 from dwellkit.session import cut_lineage
@@ -38,79 +38,117 @@ SKETCH_WORDS = 8
 TIE_TURNS = 3
 
 
+def digest(grams: np.ndarray) -> int:
+    """A 64-bit name for a set of shingles."""
+    name = hashlib.blake2b(grams.tobytes(), digest_size=8).digest()
+    return int.from_bytes(name, "little", signed=True)
+
+
+def by_part(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The parts that hashes fall into, each with the positions of its hashes."""
+    part = (hashes % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else ():
+        yield int(part[at[0]]), at
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """Rows ``doc_id, n, key``: the size of a document's shingle set and the set's 64-bit digest."""
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
             grams = shingles(text, words)
-            digest = hashlib.blake2b(grams.tobytes(), digest_size=8).digest()
-            yield doc_id, len(grams), int.from_bytes(digest, "little", signed=True)
+            yield doc_id, len(grams), digest(grams)
 
     return map_rows(docs.select("doc_id", F.col("text").cast("binary")),
                     "doc_id bigint, n bigint, key bigint", run)
 
 
 def column_blocks(docs: DataFrame, words: int, blocks: int) -> DataFrame:
-    """The incidence matrix by blocks of columns: rows ``block, keys, sizes, grams``."""
-    def cut(keys: list[bytes], sets: list[np.ndarray]) -> Iterator[tuple]:
+    """The incidence matrix by blocks of columns: rows ``block, sets, sizes, grams``.
+
+    ``sets`` holds the digest and the whole size of each set that has
+    entries in the block, and ``sizes`` how many it has there.
+    """
+    def cut(sets: list[np.ndarray]) -> Iterator[tuple]:
+        names = np.array([(digest(s), len(s)) for s in sets], "<i8")
         grams = np.concatenate(sets)
-        block = (grams % np.uint64(blocks)).astype(np.uint16)
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        order = np.argsort(block, kind="stable")
-        ends = np.searchsorted(block[order], np.arange(blocks + 1))
-        for b in range(blocks):
-            part = order[ends[b]:ends[b + 1]]
-            if len(part):
-                sizes = np.bincount(owner[part], minlength=len(sets))
-                yield b, b"".join(keys), sizes.astype("<i4").tobytes(), grams[part].tobytes()
+        owner = np.repeat(np.arange(len(sets)), names[:, 1])
+        for b, at in by_part(grams, blocks):
+            sizes = np.bincount(owner[at], minlength=len(sets))
+            here = sizes > 0
+            yield b, names[here].tobytes(), sizes[here].astype("<i8").tobytes(), grams[at].tobytes()
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        keys, sets, size = [], [], 0
+        sets, size = [], 0
         for (text,) in rows:
             grams = shingles(text, words)
             if len(grams):
-                keys.append(hashlib.blake2b(grams.tobytes(), digest_size=8).digest())
                 sets.append(grams)
                 size += len(grams)
             if size >= BUFFER_ENTRIES:
-                yield from cut(keys, sets)
-                keys, sets, size = [], [], 0
+                yield from cut(sets)
+                sets, size = [], 0
         if sets:
-            yield from cut(keys, sets)
+            yield from cut(sets)
 
     return map_rows(docs.select(F.col("text").cast("binary")),
-                    "block int, keys binary, sizes binary, grams binary", run, size=4)
+                    "block bigint, sets binary, sizes binary, grams binary", run, size=4)
 
 
-SHARED = "key bigint, shared int, grams binary, counts binary"
+def joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """All numbers of a column of binary arrays, one after another."""
+    return np.concatenate([np.frombuffer(x, kind) for x in column.to_pylist()])
 
 
-def shared_entries(block: pa.Table) -> pa.Table:
-    """For each document of a block, the shingles it shares with others, and their counts."""
-    keys = np.concatenate([np.frombuffer(k, "<i8") for k in block["keys"].to_pylist()])
-    sizes = np.concatenate([np.frombuffer(s, "<i4") for s in block["sizes"].to_pylist()])
-    grams = np.concatenate([np.frombuffer(g, "<u8") for g in block["grams"].to_pylist()])
-    _, first = np.unique(keys, return_index=True)  # equal sets are one document
-    once = np.zeros(len(keys), bool)
-    once[first] = True
-    grams = grams[np.repeat(once, sizes)]
-    keys, sizes = keys[once], sizes[once]
+def shared_entries(block: pa.Table, parts: int) -> pa.Table:
+    """A block's entries in shingles of several sets, with the shingles' counts, by parts of the sets."""
+    names = joined(block["sets"], "<i8").reshape(-1, 2)
+    sizes, grams = joined(block["sizes"], "<i8"), joined(block["grams"], "<u8")
+    once = np.zeros(len(names), bool)
+    once[np.unique(names[:, 0], return_index=True)[1]] = True  # equal sets are one document
+    kept = np.repeat(once, sizes)
+    owner, grams = np.repeat(np.arange(len(names)), sizes)[kept], grams[kept]
     order = np.argsort(grams)
     ordered = grams[order]
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     runs = np.diff(np.append(starts, len(ordered)))
-    counts = np.empty(len(grams), np.uint32)
+    counts = np.empty(len(grams), "<i8")
     counts[order] = np.repeat(runs, runs)
     kept = counts > 1
-    ends = np.concatenate(([0], np.cumsum(np.add.reduceat(
-        np.append(kept, False), np.minimum(np.cumsum(sizes) - sizes, len(kept))) * (sizes > 0))))
-    grams, counts = grams[kept], counts[kept]
-    rows = [(int(k), int(b - a), grams[a:b].tobytes(), counts[a:b].tobytes())
-            for k, a, b in zip(keys, ends[:-1], ends[1:]) if b > a]
-    schema = arrow_schema(SHARED)
-    return pa.Table.from_arrays(
-        [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, schema)],
-        schema=schema)
+    owner, grams, counts = owner[kept], grams[kept], counts[kept]
+    rows = [(part, names[owner[at]].tobytes(), grams[at].tobytes(), counts[at].tobytes())
+            for part, at in by_part(names[owner, 0].view("<u8"), parts)]
+    return table_of(rows, SHARED)
+
+
+SHARED = "part bigint, sets binary, grams binary, counts binary"
+
+
+def likely_sets(part: pa.Table, percent: int) -> pa.Table:
+    """The sets of one part that share enough entries to link, as ``candidates`` returns them."""
+    names, owner = np.unique(joined(part["sets"], "<i8").reshape(-1, 2), axis=0, return_inverse=True)
+    owner, sizes = owner.ravel(), names[:, 1]
+    shared = np.bincount(owner, minlength=len(names))
+    kept = (100 * shared >= percent * sizes)[owner]
+    owner = owner[kept]
+    grams, counts = joined(part["grams"], "<u8")[kept], joined(part["counts"], "<i8")[kept]
+    order = np.lexsort((grams, counts, owner))
+    owner, grams = owner[order], grams[order]
+    rows = []
+    for start in np.flatnonzero(np.diff(owner, prepend=-1)):
+        (key, n), m = names[owner[start]].tolist(), int(shared[owner[start]])
+        own = grams[start:start + m]
+        # All but this many shingles may differ; shingles of its own come first.
+        spare = n - -(-percent * n // 100)
+        odd = np.bincount((own >> np.uint64(40)) % np.uint64(64 * SKETCH_WORDS),
+                          minlength=64 * SKETCH_WORDS) & 1
+        sketch = np.packbits(odd.astype(np.uint8)).view("<i8")
+        rows.append((key, n, m, own.tobytes(), own[:spare + 1 - (n - m)].view("<i8"), sketch))
+    return table_of(rows, LIKELY)
+
+
+LIKELY = ("key bigint, n bigint, shared bigint, grams binary, rare array<bigint>, "
+          "sketch array<bigint>")
 
 
 def candidates(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -118,33 +156,13 @@ def candidates(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
 
     ``grams`` are the shared shingles, the rarest first; ``rare`` are those in
     which a partner must meet the set.  ``sketch`` has the parities of the
-    shared shingles' counts in hashed cells.
+    shared shingles' counts in hashed cells.  Entries travel packed, first by
+    blocks of shingles, then by as many parts of the sets.
     """
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    blocks = column_blocks(docs, words, min(60_000, total // BLOCK_ENTRIES + 1))
-    shared = blocks.groupBy("block").applyInArrow(shared_entries, SHARED)
-    sizes = sets.groupBy("key").agg(F.max("n").alias("n"))
-    whole = (shared.groupBy("key")
-             .agg(F.sum("shared").alias("shared"), F.collect_list("grams").alias("grams"),
-                  F.collect_list(F.struct("grams", "counts")).alias("parts")).drop("grams")
-             .join(sizes, "key").where(F.col("shared") * 100 >= F.col("n") * percent))
-
-    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, n, parts in rows:
-            grams = np.concatenate([np.frombuffer(p["grams"], "<u8") for p in parts])
-            counts = np.concatenate([np.frombuffer(p["counts"], "<u4") for p in parts])
-            grams = grams[np.lexsort((grams, counts))]
-            # All but this many shingles may differ; shingles of its own come first.
-            spare = n - -(-percent * n // 100)
-            rare = grams[:spare + 1 - (n - len(grams))]
-            odd = np.bincount((grams >> np.uint64(40)) % np.uint64(64 * SKETCH_WORDS),
-                              minlength=64 * SKETCH_WORDS) & 1
-            sketch = np.packbits(odd.astype(np.uint8)).view("<i8").tolist()
-            yield key, n, len(grams), grams.tobytes(), rare.view("<i8").tolist(), sketch
-
-    return map_rows(whole.select("key", "n", "parts"),
-                    "key bigint, n bigint, shared bigint, grams binary, rare array<bigint>, "
-                    "sketch array<bigint>", run, size=200)
+    blocks = (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_ENTRIES + 1
+    shared = (column_blocks(docs, words, blocks).groupBy("block")
+              .applyInArrow(lambda block: shared_entries(block, blocks), SHARED))
+    return shared.groupBy("part").applyInArrow(lambda part: likely_sets(part, percent), LIKELY)
 
 
 def linked(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
