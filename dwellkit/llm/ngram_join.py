@@ -200,6 +200,17 @@ def grouped(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
     return entries.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
 
 
+def tied(links: DataFrame) -> DataFrame:
+    """Rows ``key, group``: the least set two links away or nearer.
+
+    Sets of one group are connected, though one component may have several groups.
+    """
+    both = links.union(links.select("b", "a"))
+    near = both.groupBy(F.col("a").alias("key")).agg(F.min(F.least("a", "b")).alias("group"))
+    further = near.select(F.col("key").alias("group"), F.col("group").alias("root"))
+    return near.join(further, "group").select("key", F.col("root").alias("group"))
+
+
 def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -215,10 +226,10 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
     entries = cut_lineage(found.select(
         "key", "n", "shared", "sketch", F.explode("rare").alias("gram")))
     partner = {"key": "b", "n": "m", "shared": "shared_b", "sketch": "sketch_b", "group": "other"}
-    links, groups = None, None
+    links = None
     for turn in range(TIE_TURNS):
         # One document of each shingle, another one each turn, meets those of other groups.
-        placed = grouped(entries, groups)
+        placed = grouped(entries, cut_lineage(tied(links)) if turn else None)
         # The first turn favours the same document for all shingles, which ties plain groups at once.
         order = F.xxhash64("gram", "key", F.lit(turn)) if turn else F.col("key")
         centre = F.min(F.struct(order.alias("order"),
@@ -228,8 +239,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
                  .select(F.col("key").alias("a"), "b").distinct())
         new = cut_lineage(linked(pairs, found, percent))
         links = new if links is None else links.union(new)
-        groups = cut_lineage(components(links).withColumnsRenamed({"node": "key", "root": "group"}))
     # Every pair that shares a rare shingle across the groups left.
+    groups = cut_lineage(components(links).withColumnsRenamed({"node": "key", "root": "group"}))
     placed = grouped(entries, groups)
     mixed = (placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low < high").select("gram"))
@@ -237,8 +248,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
     across = (apart.join(apart.withColumnsRenamed(partner), "gram")
               .where("group < other").where(may_link(percent))
               .select(F.col("key").alias("a"), "b").distinct())
-    links = links.union(linked(across, found, percent))
-    roots = components(links).withColumnRenamed("node", "key")
+    stars = groups.select(F.col("key").alias("a"), F.col("group").alias("b"))
+    roots = components(stars.union(linked(across, found, percent))).withColumnRenamed("node", "key")
     members = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("least"))
     named = (members.join(roots, "key", "left")
              .select("key", "least", F.coalesce("root", "key").alias("root")))
