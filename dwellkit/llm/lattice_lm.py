@@ -1,4 +1,4 @@
-"""Marginal log-probabilities of documents under a unigram model over subword lattices.
+"""Marginal log-probabilities of documents under unigram models over subword lattices.
 
 An existing subword vocabulary gives the units; expectation-maximisation
 over all training words gives their weights.  A word's probability sums over
@@ -7,6 +7,11 @@ whole word is one more unit where training documents hold it, with a
 discounted share.  Units never cross words, so each distinct word is scored
 once, many words at a time.
 
+Each common language of the training documents has its own weights, and a
+document's probability sums over the languages.  Words that a text has used
+become likelier in the rest of it (a Polya urn), so the order of words does
+not matter and the probabilities of all texts still add up to 1.
+
 Words and documents meet in blocks: a block's documents list the words they
 need, the word table answers each block once, and no task needs the whole
 table.
@@ -36,6 +41,12 @@ PRIOR = 0.1
 PASSES = 3
 #: Taken from each word's count, and given to the lattice.
 DISCOUNT = 0.75
+#: Languages with weights of their own, the shared rest included.
+CLASSES = 8
+#: Unit counts that each class takes from all classes together.
+SHARED = 100
+#: Words after which a text's own words weigh as much as the model.
+RECURRENCE = 3000
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
 #: Bits of the unit lookup tables.
@@ -80,7 +91,7 @@ class Units:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """Unit ids of hashed strings; ``size`` where there is none."""
-        out = np.full(len(keys), self.size, np.int32)
+        out = np.full(keys.shape, self.size, np.int32)
         for table, slots in zip(self.tables, self.slots(keys)):
             ids = table[slots]
             hit = self.keys[ids] == keys
@@ -93,159 +104,224 @@ def units_of(path: str) -> Units:
     return Units(path)
 
 
-def lattice(units: Units, weights: np.ndarray, words: list[str], counts: np.ndarray | None = None
+def lattice(units: Units, weights: np.ndarray, words: list[str], expected: bool = False
             ) -> np.ndarray:
-    """Log probabilities of words of one length; with ``counts``, expected counts of the units.
+    """Log probabilities of words of one length, one column per column of ``weights``.
 
-    Characters outside the vocabulary are spelled in bytes.
+    With ``expected``, the expected counts of the units over all words instead.  Characters
+    outside the vocabulary are spelled in bytes.
     """
     length = len(words[0]) + 1
     codes = np.frombuffer("".join([START + w for w in words]).encode("utf-32-le"), np.uint32)
     codes = codes.reshape(-1, length).T.astype(np.uint64)
-    forward = np.full((length + 1, len(words)), -np.inf)
+    forward = np.full((length + 1, len(words), weights.shape[1]), -np.inf)
     forward[0] = 0
-    arcs = []
+    found = []
     hashes = np.zeros((length, len(words)), np.uint64)  # of the strings from each start to here
     for end in range(1, length + 1):
         first = max(0, end - units.longest)
         hashes[first:end] = hashes[first:end] * np.uint64(BASE) + codes[end - 1] + np.uint64(1)
-        for start in range(first, end):
-            ids = units.find(mix(hashes[start]))
-            known = np.flatnonzero(ids < units.size)
-            if len(known):
-                w = weights[ids[known]]
-                forward[end, known] = np.logaddexp(forward[end, known], forward[start, known] + w)
-                arcs.append((start, end, known, ids[known], w))
-        for i in np.flatnonzero(ids == units.size):  # the last start: single characters
-            spelled = sum(weights[units.byte_ids[b]] for b in chr(int(codes[end - 1, i])).encode())
-            forward[end, i] = np.logaddexp(forward[end, i], forward[end - 1, i] + spelled)
-            arcs.append((end - 1, end, np.array([i]), np.array([units.size]), spelled))
-    if counts is None:
+        ids = units.find(mix(hashes[first:end]))
+        steps = weights[ids]  # minus infinity where there is no such unit
+        for i in np.flatnonzero(ids[-1] == units.size):  # single characters
+            steps[-1, i] = sum(weights[units.byte_ids[b]] for b in chr(int(codes[end - 1, i])).encode())
+        forward[end] = add_logs(forward[first:end] + steps)
+        if expected:
+            found.append((first, ids, steps))
+    if not expected:
         return forward[length]
     backward = np.full_like(forward, -np.inf)
     backward[length] = 0
-    expected = np.zeros(units.size + 1)
-    for start, end, known, ids, w in reversed(arcs):
-        after = w + backward[end, known]
-        backward[start, known] = np.logaddexp(backward[start, known], after)
-        share = np.exp(forward[start, known] + after - forward[length, known])
-        expected += np.bincount(ids, share * counts[known], units.size + 1)
-    return expected[:-1]
-
-
-def by_length(words: list[str]) -> Iterator[np.ndarray]:
-    """Positions of words of equal length."""
+    counts = np.zeros(units.size + 1)
+    for end in range(length, 0, -1):
+        first, ids, steps = found.pop()
+        after = steps + backward[end]
+        share = np.exp(forward[first:end] + after - forward[length]).sum(-1)
+        counts += np.bincount(ids.ravel(), share.ravel(), units.size + 1)
+        backward[first:end] = add_logs(np.stack([backward[first:end], after]))
+    return counts[:-1]
+
+
+def add_logs(logs: np.ndarray) -> np.ndarray:
+    """Logs of the sums over the first axis."""
+    top = logs.max(0)
+    top = np.where(np.isfinite(top), top, 0)
+    with np.errstate(divide="ignore"):
+        return top + np.log(np.exp(logs - top).sum(0))
+
+
+def by_length(words: list[str], most: int = 4000) -> Iterator[np.ndarray]:
+    """Positions of words of equal length, in groups that fit a processor's cache."""
     sizes = np.array([len(w) for w in words])
     order = np.argsort(sizes, kind="stable")
-    yield from np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1)
+    for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        for start in range(0, len(group), most):
+            yield group[start:start + most]
 
 
 def expected_units(words: DataFrame, path: str, weights: np.ndarray) -> np.ndarray:
-    """Expected counts of the units over all training words; one row per unit and task at most.
+    """Expected counts of the units in each class; one row per unit, class and task at most.
 
-    Each distinct word counts once, as the lattice stands in for rare and new words.
+    Each distinct word of a class counts once, as the lattice stands in for rare and new words.
     """
+    classes = weights.shape[1]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units, total = units_of(path), 0
+        units, total = units_of(path), np.zeros((classes, weights.shape[0] - 1))
         for batch in gathered(batches):
-            texts = [w.decode() for w in batch.column(0).to_pylist()]
-            for at in by_length(texts) if texts else ():
-                total = total + lattice(units, weights, [texts[i] for i in at], np.ones(len(at)))
-        ids = np.flatnonzero(total)
+            texts = np.array([w.decode() for w in batch.column(0).to_pylist()], object)
+            for k in range(classes):
+                held = texts[batch.column(1 + k).to_numpy() > 0]
+                for at in by_length(held) if len(held) else ():
+                    total[k] += lattice(units, weights[:, k:k + 1], list(held[at]), expected=True)
+        kinds, ids = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int32()), pa.array(total[ids] if len(ids) else [], pa.float64())],
-            schema=arrow_schema("unit int, n double"))
-
-    found = (words.where("count > 0").select("word").mapInArrow(run, "unit int, n double")
-             .groupBy("unit").agg(F.sum("n").alias("n")).collect())
-    counts = np.zeros(units_of(path).size)
-    for unit, n in found:
-        counts[unit] = n
+            [pa.array(kinds, pa.int32()), pa.array(ids, pa.int32()), pa.array(total[kinds, ids])],
+            schema=arrow_schema("class int, unit int, n double"))
+
+    found = (words.where("count > 0").select("word", *(f"count_{k}" for k in range(classes)))
+             .mapInArrow(run, "class int, unit int, n double")
+             .groupBy("class", "unit").agg(F.sum("n").alias("n")).collect())
+    counts = np.zeros((weights.shape[0] - 1, classes))
+    for kind, unit, n in found:
+        counts[unit, kind] = n
     return counts
 
 
-def train_weights(words: DataFrame, path: str) -> np.ndarray:
-    """Log weights of the units after all passes, from weights that fall with the unit's rank."""
+def train_weights(words: DataFrame, path: str, classes: int) -> np.ndarray:
+    """Log weights of the units in each class, from weights that fall with the unit's rank.
+
+    The last row stands for "no such unit".
+    """
     start = 1.0 / (np.arange(units_of(path).size) + 10)
-    weights = np.log(start / start.sum())
-    for _ in range(PASSES):
-        counts = expected_units(words, path, weights) + PRIOR
+    counts = np.repeat(start[:, None], classes, 1)
+    for step in range(PASSES + 1):
+        if step:
+            counts = expected_units(words, path, weights) + PRIOR
+            shared = counts.sum(1, keepdims=True)
+            counts += SHARED * shared / shared.sum()
         # First units and later ones share one sum, so the probabilities of all words add up to 1.
-        weights = np.log(counts / counts.sum())
+        weights = np.vstack([np.log(counts / counts.sum(0)), np.full((1, classes), -np.inf)])
     return weights
 
 
+def earlier(at: np.ndarray) -> np.ndarray:
+    """How often each value occurred before its position."""
+    order = np.argsort(at, kind="stable")
+    place = np.arange(len(at))
+    new = np.diff(at[order], prepend=-1) != 0
+    out = np.empty(len(at))
+    out[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return out
+
+
+def class_of(docs: DataFrame) -> tuple[Column, int]:
+    """The class of a document by its language, and the number of classes.
+
+    The most common languages have a class each; all others and null share the last.
+    """
+    common = [r[0] for r in docs.where("lang is not null").groupBy("lang").count()
+              .orderBy(F.desc("count"), "lang").limit(CLASSES - 1).collect()]
+    found = F.lit(len(common))
+    for k, lang in enumerate(common):
+        found = F.when(F.col("lang") == lang, k).otherwise(found)
+    return found, len(common) + 1
+
+
 def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) -> DataFrame:
     """Score whole documents with a model learned from those that are not ``held_out``.
 
-    ``base_score`` is the word model with one added to every count.  Null and
-    empty texts are their end alone.  Repeated rows count and are scored each;
+    ``lang`` sorts the training documents into classes; a score sums over all classes and never
+    reads its own document's.  ``base_score`` is the word model with one added to every count.
+    Null and empty texts are their end alone.  Repeated rows count and are scored each;
     a null ``held_out`` means false; other columns are ignored.
     """
     spark = docs.sparkSession
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kind, classes = class_of(docs)
     placed = docs.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.col("text").cast("binary").alias("text"),
+        F.col("text").cast("binary").alias("text"), kind.alias("class"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
     def needed(rows: Iterator[tuple]) -> Iterator[tuple]:
-        counts: dict[int, Counter] = {}
-        for held, text, block in rows:
-            found, words = counts.setdefault(block, Counter()), words_of(text)
+        counts: dict[tuple, Counter] = {}
+        for held, text, kind, block in rows:
+            found, words = counts.setdefault((block, kind), Counter()), words_of(text)
             if held:
                 found.update(dict.fromkeys(set(words).difference(found), 0))
             else:
                 found.update(words)
-        for block, found in counts.items():
+        for (block, kind), found in counts.items():
             for word, count in found.items():
-                yield block, word, count
+                yield block, kind, word, count
 
-    needs = map_rows(placed.select("held_out", "text", "block").repartition(blocks, "block"),
-                     "block int, word binary, count bigint", needed, size=20_000)
+    needs = map_rows(placed.select("held_out", "text", "class", "block").repartition(blocks, "block"),
+                     "block int, class int, word binary, count bigint", needed, size=20_000)
     # A word has at most one entry per block, so its list of blocks is bounded.
     path = run_dir(spark, "word-counts")
-    (needs.groupBy("word").agg(F.sum("count").alias("count"), F.collect_list("block").alias("blocks"))
+    (needs.groupBy("word").agg(
+        F.sum("count").alias("count"), F.collect_set("block").alias("blocks"),
+        *(F.sum(F.when(F.col("class") == k, F.col("count")).otherwise(0)).alias(f"count_{k}")
+          for k in range(classes)))
      .write.parquet(path))
     words = spark.read.parquet(path)
-    size = words.where("count > 0").agg(F.count("*"), F.sum("count")).first()
-    ends = placed.where(~F.col("held_out")).count()
-    n, distinct = (size[1] or 0) + ends, size[0] + (ends > 0)
-    weights = train_weights(words, vocabulary_file)
-    spare = DISCOUNT * size[0] / n if size[0] else 1.0
+    size = words.where("count > 0").agg(
+        F.count("*"), F.sum("count"),
+        *(F.count_if(F.col(f"count_{k}") > 0) for k in range(classes)),
+        *(F.sum(f"count_{k}") for k in range(classes))).first()
+    ends = np.zeros(classes)
+    for k, n in placed.where(~F.col("held_out")).groupBy("class").count().collect():
+        ends[k] = n
+    n, distinct = (size[1] or 0) + int(ends.sum()), size[0] + bool(ends.any())
+    # Whole words, the lattice and the end share each class's probability.
+    kinds, tokens = (np.array([x or 0 for x in size[i:i + classes]], float) for i in (2, 2 + classes))
+    total_k = tokens + ends + 2 * PRIOR
+    spare, end = (DISCOUNT * kinds + PRIOR) / total_k, (ends + PRIOR) / total_k
+    prior = np.log((ends + PRIOR) / (ends + PRIOR).sum())
+    weights = train_weights(words, vocabulary_file, classes)
+    columns = "word binary, count bigint, blocks array<int>, scores array<float>"
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = units_of(vocabulary_file)
         for batch in gathered(batches):
             texts = [w.decode() for w in batch.column(0).to_pylist()]
-            log = np.empty(len(texts))
+            log = np.empty((len(texts), classes))
             for at in by_length(texts) if texts else ():
                 log[at] = lattice(units, weights, [texts[i] for i in at])
-            whole = np.maximum(batch.column(1).to_numpy() - DISCOUNT, 0) / max(n, 1)
+            counts = np.stack([batch.column(3 + k).to_numpy() for k in range(classes)], 1)
             with np.errstate(divide="ignore"):
-                score = np.logaddexp(np.log(whole), math.log(spare) + log) / math.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], schema=arrow_schema(
-                "word binary, count bigint, blocks array<int>, score double"))
+                whole = np.log(np.maximum(counts - DISCOUNT, 0) / total_k)
+            scores = np.logaddexp(whole, np.log(spare) + log).astype(np.float32)
+            lists = pa.ListArray.from_arrays(
+                pa.array(np.arange(len(texts) + 1) * classes, pa.int32()), pa.array(scores.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], schema=arrow_schema(columns))
 
-    answers = (words.mapInArrow(weigh, "word binary, count bigint, blocks array<int>, score double")
-               .select(F.explode("blocks").alias("block"), "word", "count", "score"))
-    end_score = math.log10((ends + PRIOR) / (n + PRIOR))
+    answers = (words.select("word", "count", "blocks", *(f"count_{k}" for k in range(classes)))
+               .mapInArrow(weigh, columns)
+               .select(F.explode("blocks").alias("block"), "word", "count", "scores"))
 
     def total(texts: pa.Table, answers: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(answers["word"].to_pylist())}
-        counts, scores = answers["count"].to_numpy(), answers["score"].to_numpy()
+        counts = answers["count"].to_numpy()
+        scores = answers["scores"].combine_chunks().flatten().to_numpy().reshape(-1, classes)
         base = np.log10((counts + 1) / (n + distinct + 1))
-        end_base = math.log10((ends + 1) / (n + distinct + 1))
+        end_base = math.log10((ends.sum() + 1) / (n + distinct + 1))
         rows = []
         for doc_id, held, text in zip(*(texts[c].to_pylist() for c in ("doc_id", "held_out", "text"))):
             at = np.array([place[w] for w in words_of(text)], np.int64)
-            rows.append((doc_id, held, len(at) + 1, int((counts[at] > 0).sum()) + (ends > 0), n,
+            seen = np.arange(len(at) + 1) + RECURRENCE
+            with np.errstate(divide="ignore"):
+                again = np.log(earlier(at))[:, None]
+            log = (np.logaddexp(again, scores[at].astype(float) + math.log(RECURRENCE)).sum(0)
+                   + np.log(end * RECURRENCE) - np.log(seen).sum())
+            rows.append((doc_id, held, len(at) + 1, int((counts[at] > 0).sum()) + bool(ends.any()), n,
                          float(base[at].sum()) + end_base,
-                         float(scores[at].sum()) + end_score))
+                         float(add_logs(prior + log)) / math.log(10)))
         schema = arrow_schema(SCORES)
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
                                     if rows else [pa.array([], f.type) for f in schema],
                                     schema=schema)
 
-    return (placed.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(total, SCORES))
+    return (placed.select("doc_id", "held_out", "text", "block").groupBy("block")
+            .cogroup(answers.groupBy("block")).applyInArrow(total, SCORES))

@@ -194,7 +194,9 @@ def test_lattice_sums_all_segmentations():
         return sum(np.exp(weights[names.piece_to_id(text[:k])]) * total(text[k:])
                    for k in range(1, len(text) + 1) if names.piece_to_id(text[:k]) != names.unk_id())
     words = ["thing", "other"]
-    assert np.allclose(lattice_lm.lattice(units, weights, words), [np.log(total("▁" + w)) for w in words])
+    columns = np.append(weights, -np.inf)[:, None]
+    assert np.allclose(lattice_lm.lattice(units, columns, words)[:, 0],
+                       [np.log(total("▁" + w)) for w in words])
 
 
 def test_document_likelihoods(spark):
@@ -207,6 +209,13 @@ def test_document_likelihoods(spark):
     assert all(r.score < 0 for r in rows.values())
 
 
+def test_held_out_texts_are_likelier_than_under_the_word_model(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    rows = lattice_lm.score_documents(docs, UNITS, toxicity.held_out(folds=7)).where("held_out")
+    score, base = rows.selectExpr("sum(score)", "sum(base_score)").first()
+    assert score > base
+
+
 def test_mixing_meets_marginals(spark):
     tokens = np.array([500.0, 100, 50, 350])
     places = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
