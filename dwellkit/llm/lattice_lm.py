@@ -30,7 +30,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellkit.llm.arrow import arrow_schema, gathered, map_rows
+from dwellkit.llm.arrow import arrow_schema, gathered, rows
 from dwellkit.llm.text import BASE, mix
 from dwellkit.session import run_dir
 
@@ -49,6 +49,7 @@ SHARED = 100
 RECURRENCE = 3000
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
+NEEDS = "block int, class int, word binary, count bigint"
 #: Bits of the unit lookup tables.
 SLOTS = 20
 
@@ -244,20 +245,25 @@ def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) ->
         F.col("text").cast("binary").alias("text"), kind.alias("class"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
-    def needed(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple, Counter] = {}
-        for held, text, kind, block in rows:
+        for held, text, kind, block in rows(batches):
             found, words = counts.setdefault((block, kind), Counter()), words_of(text)
             if held:
                 found.update(dict.fromkeys(set(words).difference(found), 0))
             else:
                 found.update(words)
         for (block, kind), found in counts.items():
-            for word, count in found.items():
-                yield block, kind, word, count
-
-    needs = map_rows(placed.select("held_out", "text", "class", "block").repartition(blocks, "block"),
-                     "block int, class int, word binary, count bigint", needed, size=20_000)
+            words, times = list(found), np.fromiter(found.values(), np.int64, len(found))
+            for start in range(0, len(words), 20_000):
+                part = pa.array(words[start:start + 20_000], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(part), block, np.int32)),
+                     pa.array(np.full(len(part), kind, np.int32)), part,
+                     pa.array(times[start:start + 20_000])], schema=arrow_schema(NEEDS))
+
+    needs = (placed.select("held_out", "text", "class", "block").repartition(blocks, "block")
+             .mapInArrow(needed, NEEDS))
     # A word has at most one entry per block, so its list of blocks is bounded.
     path = run_dir(spark, "word-counts")
     (needs.groupBy("word").agg(
@@ -304,23 +310,23 @@ def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) ->
     def total(texts: pa.Table, answers: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(answers["word"].to_pylist())}
         counts = answers["count"].to_numpy()
-        scores = answers["scores"].combine_chunks().flatten().to_numpy().reshape(-1, classes)
+        scores = answers["scores"].combine_chunks().flatten().to_numpy().reshape(-1, classes).astype(float)
         base = np.log10((counts + 1) / (n + distinct + 1))
         end_base = math.log10((ends.sum() + 1) / (n + distinct + 1))
-        rows = []
+        out = []
         for doc_id, held, text in zip(*(texts[c].to_pylist() for c in ("doc_id", "held_out", "text"))):
-            at = np.array([place[w] for w in words_of(text)], np.int64)
+            at = np.array(list(map(place.__getitem__, words_of(text))), np.int64)
             seen = np.arange(len(at) + 1) + RECURRENCE
-            with np.errstate(divide="ignore"):
-                again = np.log(earlier(at))[:, None]
-            log = (np.logaddexp(again, scores[at].astype(float) + math.log(RECURRENCE)).sum(0)
-                   + np.log(end * RECURRENCE) - np.log(seen).sum())
-            rows.append((doc_id, held, len(at) + 1, int((counts[at] > 0).sum()) + bool(ends.any()), n,
+            again, log = earlier(at), scores[at] + math.log(RECURRENCE)
+            used = again > 0
+            log[used] = np.log(again[used, None] + np.exp(log[used]))
+            log = log.sum(0) + np.log(end * RECURRENCE) - np.log(seen).sum()
+            out.append((doc_id, held, len(at) + 1, int((counts[at] > 0).sum()) + bool(ends.any()), n,
                          float(base[at].sum()) + end_base,
                          float(add_logs(prior + log)) / math.log(10)))
         schema = arrow_schema(SCORES)
-        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)]
-                                    if rows else [pa.array([], f.type) for f in schema],
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)]
+                                    if out else [pa.array([], f.type) for f in schema],
                                     schema=schema)
 
     return (placed.select("doc_id", "held_out", "text", "block").groupBy("block")
