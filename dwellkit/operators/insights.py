@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from dwellkit.functions.numbers import safe_ratio
 from dwellkit.functions.time import (
-    DEFAULT_UTC_OFFSET_MS, MONDAY_ANCHOR_DAYS, WEEK_DAYS, day_to_date, local_hour, local_weekday,
+    DEFAULT_UTC_OFFSET_MS, MONDAY_ANCHOR_DAYS, WEEK_DAYS, day_to_date, local_day_index, local_hour,
+    local_weekday,
     period_start_days,
 )
 
@@ -81,3 +82,41 @@ def positive_content_share(events: DataFrame, categories: Sequence[str] = POSITI
     return r.where(F.col("g") <= 1).select(
         "user_id", "week_start", F.col("weekday").cast("int").alias("weekday"),
         safe_ratio(F.col("p"), F.col("t")).alias("share"))
+
+
+def participant_coverage(users: DataFrame, events: DataFrame, questionnaires: DataFrame,
+                         first_day: str, last_day: str,
+                         utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> DataFrame:
+    """Per user: active days of the span, longest gap, last active day and questionnaires.
+
+    A gap is a run of days without events, also at either end of the span.
+    """
+    first, last = (F.unix_date(F.lit(d).cast("date")) for d in (first_day, last_day))
+    active = (events.select("user_id", local_day_index(F.col("ts"), utc_offset_ms).cast("int").alias("day"))
+              .where(F.col("day").between(first, last)).distinct()
+              .groupBy("user_id").agg(F.array_sort(F.collect_list("day")).alias("days")))
+    answered = questionnaires.groupBy("user_id").agg(F.count("*").alias("questionnaires"))
+    days = F.coalesce(F.col("days"), F.array().cast("array<int>"))
+    gaps = F.zip_with(F.concat(F.array(first - 1), days), F.concat(days, F.array(last + 1)),
+                      lambda a, b: b - a - 1)
+    return (users.select("user_id").join(active, "user_id", "left").join(answered, "user_id", "left")
+            .select("user_id", F.size(days).cast("long").alias("active_days"),
+                    F.array_max(gaps).cast("long").alias("longest_gap_days"),
+                    day_to_date(F.array_max("days")).alias("last_active_day"),
+                    F.coalesce("questionnaires", F.lit(0)).cast("long").alias("questionnaires")))
+
+
+def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """``metric, n, correlation``: Pearson's r of each column with ``target``.
+
+    Null with fewer than two rows, or where either side never varies.
+    """
+    def correlation(c: str):
+        varies = (F.min(c) < F.max(c)) & (F.min(target) < F.max(target))
+        spread = F.stddev_pop(c) * F.stddev_pop(target)
+        r = F.try_divide(F.covar_pop(c, target), spread)
+        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+    wide = rows.agg(F.count("*").alias("n"), *(correlation(c).alias(c) for c in columns))
+    return wide.select(F.inline(F.array(*(
+        F.struct(F.lit(c).alias("metric"), F.col("n"), F.col(c).alias("correlation")) for c in columns))))

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from dwellkit.functions.numbers import minutes_2dp, round_half_up_2, safe_ratio
 from dwellkit.functions.time import (
     DAY_MS, DEFAULT_UTC_OFFSET_MS, MONDAY_ANCHOR_DAYS, WEEK_DAYS, day_start_epoch_ms,
-    day_to_date, local_hour, period_starts,
+    day_to_date, local_hour, period_starts, timestamp_to_epoch_ms,
 )
+from dwellkit.functions.urls import host_of_url, site_category
 
 METRIC_COLUMNS = [
     "total_usage", "late_night_ratio", "sns_ent_ratio", "session_length_max",
@@ -180,7 +181,8 @@ def range_metrics(events: DataFrame, ranges: DataFrame, range_key: str,
 
     A range join without a cross product: each range is exploded into the
     UTC days it touches and joined to the events of that user and day, then
-    filtered to the exact bounds.  Ranges with no events get zeros.
+    filtered to the exact bounds.  Ranges with no events get zeros, and a
+    false ``has_events``.
     """
     r = ranges.select(range_key, "user_id", "start_ms", "end_ms")
     buckets = r.withColumn("bucket", F.explode(F.sequence(
@@ -190,8 +192,8 @@ def range_metrics(events: DataFrame, ranges: DataFrame, range_key: str,
         .withColumn("hour", local_hour(F.col("ts"), utc_offset_ms))
     joined = ev.join(buckets, ["user_id", "bucket"]) \
         .where(F.col("ts").between(F.col("start_ms"), F.col("end_ms")))
-    m = grouped_metrics(joined, [range_key])
-    zeros = {c: (0 if c == "search_freq" else 0.0) for c in METRIC_COLUMNS}
+    m = grouped_metrics(joined, [range_key]).withColumn("has_events", F.lit(True))
+    zeros = {c: (0 if c == "search_freq" else 0.0) for c in METRIC_COLUMNS} | {"has_events": False}
     return r.join(m, range_key, "left").fillna(zeros)
 
 
@@ -213,3 +215,17 @@ def top_hosts(events: DataFrame, inclusive_end: bool = True, k: int = TOP_HOSTS,
             .where(F.col("rank") <= k)
             .select("user_id", day_to_date(F.col("period_day")).alias("day"),
                     F.col("rank").cast("int").alias("rank"), "host", "ms"))
+
+
+def interval_events(intervals: DataFrame) -> DataFrame:
+    """Page intervals as events: a dwell and a visit of the page, both at the interval's end.
+
+    Intervals without an end are left out.
+    """
+    host = host_of_url(F.col("url"))
+    rows = intervals.where("end_time is not null").select(
+        "user_id", timestamp_to_epoch_ms(F.col("end_time")).alias("ts"), host.alias("host"),
+        site_category(host).alias("category"), (F.col("duration_seconds") * 1000).alias("ms"))
+    return rows.select(
+        "user_id", "ts", F.explode(F.array(F.lit("dwell"), F.lit("visit"))).alias("type"), "host",
+        "category", F.col("ms").cast("long").alias("dwell_ms"), F.lit(None).cast("long").alias("count"))

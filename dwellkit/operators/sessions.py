@@ -158,23 +158,35 @@ def scroll_speed(signals: DataFrame) -> DataFrame:
     return s.select("user_id", "seq", "ts", "tab_id", speed.alias("speed_px_per_s"))
 
 
-def tab_count_samples(signals: DataFrame, every_ms: int = 60_000) -> DataFrame:
-    """Open tabs per user, sampled once per minute in which the user sent signals.
-
-    The count is the running balance of tab creates and removes (never below
-    zero), taken after the last signal of the minute; the sample is stamped
-    at the minute's end.  Minutes without signals get no sample, as the
-    collector only samples while the browser runs.
+def tab_count_samples(signals: DataFrame, runs: DataFrame, run_tabs: DataFrame,
+                      every_ms: int = 60_000) -> DataFrame:
+    """Open tabs per user, sampled by a timer that starts with each collector run.
+
+    A run starts from the tabs that were open then; its create and remove
+    signals change the count.  Minutes without signals are sampled too, and
+    runs shorter than the timer give no sample.  Signals outside any run are
+    ignored; a user's runs do not overlap.
     """
-    s = distinct_signals(signals.select(*SIGNAL_COLUMNS))
-    delta = F.when(F.col("kind") == "create", 1).when(F.col("kind") == "remove", -1).otherwise(0)
-    s = running_sum(s, ["user_id"], ORDER, delta, "open_tabs")
-    minute = F.floor(F.col("ts") / F.lit(every_ms))
-    last = s.groupBy("user_id", minute.alias("minute")).agg(
-        F.max_by("open_tabs", F.struct("ts", "seq")).alias("open_tabs"))
-    return last.select("user_id", ((F.col("minute") + 1) * F.lit(every_ms) - 1).cast("long").alias("ts"),
-                       F.lit("tab_count").alias("type"),
-                       F.greatest(F.col("open_tabs"), F.lit(0)).cast("long").alias("count"))
+    opened = run_tabs.groupBy("run_id").agg(F.count_distinct("tab_id").alias("delta"))
+    runs = runs.select("user_id", "run_id", "started_ms", "ended_ms").join(opened, "run_id", "left")
+    run = F.struct("run_id", "ended_ms").alias("run")
+    starts = runs.select("user_id", F.col("started_ms").alias("ts"), F.lit(0).alias("step"),
+                         F.lit(0).cast("long").alias("seq"), F.coalesce("delta", F.lit(0)).alias("delta"), run)
+    first = F.col("started_ms") + every_ms
+    ticks = runs.where(first <= F.col("ended_ms")).select(
+        "user_id", F.explode(F.sequence(first, F.col("ended_ms"), F.lit(every_ms).cast("long"))).alias("ts"),
+        F.lit(2).alias("step"), F.lit(0).cast("long").alias("seq"), F.lit(0).alias("delta"), run)
+    changes = distinct_signals(signals.where(F.col("kind").isin("create", "remove"))).select(
+        "user_id", "ts", F.lit(1).alias("step"), F.col("seq").cast("long").alias("seq"),
+        F.when(F.col("kind") == "create", 1).otherwise(-1).alias("delta"),
+        F.lit(None).cast("struct<run_id:bigint,ended_ms:bigint>").alias("run"))
+    order = ["ts", "step", "seq"]
+    rows = carry_forward(starts.unionByName(ticks).unionByName(changes), ["user_id"], order,
+                         {"current": F.col("run")})
+    rows = rows.where(F.col("ts") <= F.col("current.ended_ms")).withColumn("run_id", F.col("current.run_id"))
+    counted = running_sum(rows, ["user_id", "run_id"], order, F.col("delta"), "open_tabs")
+    return counted.where("step = 2").select(
+        "user_id", "ts", F.lit("tab_count").alias("type"), F.col("open_tabs").cast("long").alias("count"))
 
 
 EVENT_LOG_COLUMNS = ["user_id", "seq", "type", "ts", "url", "host", "category", "tabId",

@@ -39,6 +39,11 @@ def average_precision(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.average_precision(_scores(spark, source_dir))
 
 
+def calibration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether stored probabilities match the observed share of positives, per version."""
+    return E.calibration_report(_scores(spark, source_dir))
+
+
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Confusion counts at each version's best-F1 threshold."""
     return E.confusion_matrix(_scores(spark, source_dir))
@@ -134,3 +139,21 @@ SELECT b.model_version, b.threshold,
 FROM best b LEFT JOIN risk_scores r ON r.model_version = b.model_version
   AND r.risk_proba IS NOT NULL AND r.depression_label IS NOT NULL
 GROUP BY ALL"""
+
+CALIBRATION_REPORT_SQL = """
+WITH s AS (
+  SELECT model_version, risk_proba AS p, depression_label AS y,
+         (SELECT count(*) FROM range(1, 10) t(k) WHERE risk_proba >= k / 10.0::DOUBLE)::INT AS bin
+  FROM risk_scores
+  WHERE risk_proba IS NOT NULL AND NOT isnan(risk_proba) AND depression_label IS NOT NULL
+), b AS (
+  SELECT model_version, bin, count(*) AS n, avg(p) AS mean_proba, avg(y) AS observed_rate
+  FROM s GROUP BY ALL
+), v AS (
+  SELECT model_version, avg((p - y) * (p - y)) AS brier FROM s GROUP BY ALL
+), e AS (
+  SELECT model_version, sum(n * abs(observed_rate - mean_proba)) / sum(n) AS calibration_error
+  FROM b GROUP BY ALL
+)
+SELECT b.*, brier, calibration_error FROM b JOIN v USING (model_version) JOIN e USING (model_version)
+"""

@@ -14,6 +14,7 @@ from dwellkit.functions.numbers import strip_ws
 from dwellkit.operators import preprocess as PP
 from dwellkit.operators import validation as V
 from dwellkit.session import read_table, run_dir
+from dwellkit.sources.feature_sheet import read_feature_csv
 from dwellkit.sources.sinks import export_csv
 
 LABEL = "depression_label"
@@ -27,6 +28,16 @@ def coerced_sheet(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.coerce(sheet(spark, source_dir))
 
 
+def load_feature_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Load feature CSV files into one typed table for validation, training and scoring."""
+    rows = V.coerce(read_feature_csv(spark, csv_path, V.FEATURES), with_position=False)
+    label = strip_ws(F.col(LABEL))
+    path = f"{run_dir(spark, 'feature_csv')}/features"
+    rows.select(F.coalesce("user_id", F.lit("")).alias("user_id"), "period_start", "period_end", *V.FEATURES,
+                F.when(label.isin("0", "1"), label.cast("int")).alias(LABEL), "site").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def coerce_feature_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feature column: missing, failed and converted cell counts."""
     return V.conversion_counts(coerced_sheet(spark, source_dir))

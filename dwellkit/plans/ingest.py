@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.operators import accounts
+from dwellkit.operators import accounts, cleaning
+from dwellkit.operators.metrics import daily_metrics, interval_events
 from dwellkit.session import read_table, run_dir, spread
 from dwellkit.sources import uploads as U
 
@@ -78,6 +79,23 @@ def ingest_phq9_submissions(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/phq9")
 
 
+def remove_resent_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the event log without copies that were sent again, and the rows removed per user."""
+    out, events = run_dir(spark, "clean_events"), read_table(spark, source_dir, "raw_events")
+    cleaning.first_arrivals(events).write.parquet(f"{out}/events")
+    kept = spark.read.parquet(f"{out}/events")
+    cleaning.removed_per_user(events, kept).write.parquet(f"{out}/removed")
+    return kept
+
+
+def visit_intervals_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily metrics of users whose collector uploads page intervals (no tab counts)."""
+    landed = U.screen_and_attribute(read_table(spark, source_dir, "upload_batches"),
+                                    read_table(spark, source_dir, "users"), "visits").where("landed")
+    events = interval_events(U.flatten_visit_batches(landed))
+    return daily_metrics(events).drop("day_start_ms", "avg_tab_cnt")
+
+
 def phq9_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid questionnaires computed from the uploads (not written)."""
     return U.valid_phq9(read_table(spark, source_dir, "phq9_submissions"),
@@ -137,3 +155,10 @@ SELECT t.batch_id, t.token,
        u.user_id
 FROM t LEFT JOIN users u ON u.api_token = t.token
 """
+
+REMOVE_RESENT_EVENTS_SQL = """
+SELECT * FROM raw_events
+QUALIFY row_number() OVER (
+  PARTITION BY ts, type, url, host, category, "tabId", dwell_ms, speed_px_per_s, "count", user_id
+  ORDER BY received_at, id) = 1
+"""

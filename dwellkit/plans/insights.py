@@ -11,7 +11,7 @@ from dwellkit.operators import guidance as G
 from dwellkit.operators import insights as I
 from dwellkit.operators.metrics import METRIC_COLUMNS, range_metrics
 from dwellkit.plans.ingest import phq9_table
-from dwellkit.plans.metrics import STUDY_FIRST_DAY, _period_metrics_sql, metrics_sql_over
+from dwellkit.plans.metrics import STUDY_FIRST_DAY, STUDY_LAST_DAY, _period_metrics_sql, metrics_sql_over
 from dwellkit.session import read_table, run_dir
 from dwellkit.sources.sinks import upsert_partitions
 
@@ -33,16 +33,35 @@ def phq9_guidance_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return G.guidance_cards(phq9_table(spark, source_dir), read_table(spark, source_dir, "guide_cards"))
 
 
-def range_metrics_before_phq9(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The nine metrics over the seven days before each valid questionnaire."""
+def _metrics_before_phq9(spark: SparkSession, source_dir: str) -> DataFrame:
     phq9 = phq9_table(spark, source_dir)
     s_ms = timestamp_to_epoch_ms(F.col("submission_date"))
     ranges = phq9.select("submission_id", "user_id", "total_score",
                          (s_ms - F.lit(RANGE_DAYS_BEFORE * 86_400_000)).alias("start_ms"),
                          s_ms.alias("end_ms"))
     m = range_metrics(_events(spark, source_dir), ranges.drop("total_score"), "submission_id")
-    return ranges.select("submission_id", "total_score").join(m, "submission_id") \
-        .select("submission_id", "user_id", "total_score", *METRIC_COLUMNS)
+    return ranges.select("submission_id", "total_score").join(m, "submission_id")
+
+
+def range_metrics_before_phq9(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine metrics over the seven days before each valid questionnaire."""
+    return _metrics_before_phq9(spark, source_dir).select(
+        "submission_id", "user_id", "total_score", *METRIC_COLUMNS)
+
+
+def phq9_metric_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly each metric of the week before a questionnaire goes with its total.
+
+    Weeks without any event are missing data, not idleness, and are left out.
+    """
+    return I.correlations(_metrics_before_phq9(spark, source_dir).where("has_events"),
+                          METRIC_COLUMNS, "total_score")
+
+
+def participant_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete each study participant's data is."""
+    return I.participant_coverage(read_table(spark, source_dir, "users"), _events(spark, source_dir),
+                                  phq9_table(spark, source_dir), STUDY_FIRST_DAY, STUDY_LAST_DAY)
 
 
 def build_feature_table(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
@@ -233,3 +252,26 @@ SELECT q.submission_id, q.user_id, q.total_score,
        CAST(coalesce(m.search_freq, 0) AS BIGINT) AS search_freq,
        coalesce(m.repeat_site_ratio, 0.0) AS repeat_site_ratio
 FROM q LEFT JOIN metrics m ON m.p = q.submission_id""")
+
+PARTICIPANT_COVERAGE_SQL = f"""
+WITH q AS ({INGEST_PHQ9_SUBMISSIONS_SQL}), answered AS (
+  SELECT user_id, count(*) AS questionnaires FROM q GROUP BY ALL
+), active AS (
+  SELECT DISTINCT user_id, make_timestamp((ts + 32400000) * 1000)::DATE AS day FROM raw_events
+), inside AS (
+  SELECT * FROM active WHERE day BETWEEN DATE '{STUDY_FIRST_DAY}' AND DATE '{STUDY_LAST_DAY}'
+), edges AS (
+  SELECT user_id, day FROM inside
+  UNION ALL SELECT user_id, DATE '{STUDY_FIRST_DAY}' - 1 FROM users
+  UNION ALL SELECT user_id, DATE '{STUDY_LAST_DAY}' + 1 FROM users
+), gaps AS (
+  SELECT user_id, day - lag(day) OVER (PARTITION BY user_id ORDER BY day) - 1 AS gap FROM edges
+), longest AS (
+  SELECT user_id, max(gap) AS longest_gap_days FROM gaps GROUP BY ALL
+), days AS (
+  SELECT user_id, count(*) AS active_days, max(day) AS last_active_day FROM inside GROUP BY ALL
+)
+SELECT user_id, coalesce(active_days, 0) AS active_days, longest_gap_days, last_active_day,
+       coalesce(questionnaires, 0) AS questionnaires
+FROM users JOIN longest USING (user_id) LEFT JOIN days USING (user_id) LEFT JOIN answered USING (user_id)
+"""

@@ -45,8 +45,10 @@ def scroll_speed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tab_count_samples(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Open-tab counts sampled once a minute while the browser sends signals."""
-    return S.tab_count_samples(_signals(spark, source_dir))
+    """Open-tab counts sampled once a minute while the collector runs, idle minutes included."""
+    return S.tab_count_samples(_signals(spark, source_dir),
+                               read_table(spark, source_dir, "collector_runs"),
+                               read_table(spark, source_dir, "run_tabs"))
 
 
 EVENT_LOG_KEYS = ["user_id", "seq", "type"]

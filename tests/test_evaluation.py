@@ -50,6 +50,7 @@ def test_classification_report_rows(spark):
     (PE.pr_curve, PE.PR_CURVE_SQL), (PE.best_f1_threshold, PE.BEST_F1_THRESHOLD_SQL),
     (PE.threshold_metrics, PE.THRESHOLD_METRICS_SQL), (PE.roc_auc, PE.ROC_AUC_SQL),
     (PE.average_precision, PE.AVERAGE_PRECISION_SQL), (PE.confusion_matrix, PE.CONFUSION_MATRIX_SQL),
+    (PE.calibration_report, PE.CALIBRATION_REPORT_SQL),
 ])
 def test_evaluation_matches_sql(spark, sf001, job, sql):
     ok, msg = compare(job(spark, sf001), sf001, sql)

@@ -112,3 +112,21 @@ def test_approx_median_rank_bound(spark, sf001):
         n = len(vals)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.fill]
         assert any(abs(k - n / 2) <= 0.01 * n + 1 for k in ranks)
+
+
+def test_feature_csv_is_read_by_header_name(spark, tmp_path):
+    features = ",".join(V.FEATURES)
+    text = '" a, ""b""\\\n\u00e9 "'
+    (tmp_path / "a.csv").write_text(f"user_id,{features},depression_label,site\n"
+                                    f"{text},1,2,0.5,x,,6,7,8,9,0.1, 1 ,s\n")
+    (tmp_path / "b.csv").write_text(f"more,{','.join(reversed(V.FEATURES))},user_id\n"
+                                    "z,10,9,8,7,6,5,4,3,2,1,\n")
+    first, second = PF.load_feature_csv(spark, str(tmp_path)).orderBy(F.desc("user_id")).collect()
+    if first.user_id == "":
+        first, second = second, first
+    assert first.user_id == ' a, "b"\\\n\u00e9 ' and first.depression_label == 1 and first.site == "s"
+    assert [first[c] for c in V.FEATURES] == [1, 2, 0.5, None, None, 6, 7, 8, 9, 0.1]
+    assert second.user_id == "" and [second[c] for c in V.FEATURES] == list(range(1, 11))
+    (tmp_path / "c.csv").write_text("user_id,search_freq\nu,1\n")
+    with pytest.raises(ValueError, match="bounce_ratio"):
+        PF.load_feature_csv(spark, str(tmp_path))

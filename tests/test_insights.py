@@ -1,6 +1,10 @@
+import datetime
+
 import pytest
 
 from dwellkit.operators import guidance as G
+from dwellkit.operators import insights as I
+from dwellkit.operators import metrics as M
 from dwellkit.plans import features as PF
 from dwellkit.plans import ingest as PI
 from dwellkit.plans import insights as PN
@@ -17,6 +21,8 @@ from tests.oracle import compare
     (PI.ingest_phq9_submissions, PN.INGEST_PHQ9_SUBMISSIONS_SQL),
     (PN.phq9_guidance_cards, PN.PHQ9_GUIDANCE_CARDS_SQL),
     (PF.validation_issues, PF.VALIDATION_ISSUES_SQL),
+    (PN.participant_coverage, PN.PARTICIPANT_COVERAGE_SQL),
+    (PI.remove_resent_events, PI.REMOVE_RESENT_EVENTS_SQL),
 ])
 def test_jobs_match_sql(spark, sf001, job, sql):
     ok, msg = compare(job(spark, sf001), sf001, sql)
@@ -26,6 +32,8 @@ def test_jobs_match_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", [
     (PN.build_feature_table, PN.BUILD_FEATURE_TABLE_SQL),
     (PN.label_feature_rows, PN.LABEL_FEATURE_ROWS_SQL),
+    (PN.participant_coverage, PN.PARTICIPANT_COVERAGE_SQL),
+    (PI.remove_resent_events, PI.REMOVE_RESENT_EVENTS_SQL),
 ])
 def test_jobs_match_sql_on_odd_rows(spark, sf_odd, job, sql):
     ok, msg = compare(job(spark, sf_odd), sf_odd, sql)
@@ -37,3 +45,31 @@ def test_bands(spark):
                                "submission_id long, user_id string, total_score long")
     assert [r.band for r in G.risk_bands(df).orderBy("submission_id").collect()] == \
         ["low", "medium", "medium", "high", None]
+
+
+def test_correlations(spark):
+    rows = spark.createDataFrame([(1.0, 5.0, 2), (2.0, 5.0, 4), (4.0, 5.0, 8)], "a double, b double, t long")
+    got = {r.metric: (r.n, r.correlation) for r in I.correlations(rows, ["a", "b"], "t").collect()}
+    assert got == {"a": (3, pytest.approx(1.0)), "b": (3, None)}
+    assert [r.n for r in I.correlations(rows.limit(0), ["a"], "t").collect()] == [0]
+
+
+def test_correlation_leaves_out_weeks_without_events(spark, sf001):
+    rows = PN.phq9_metric_correlation(spark, sf001).collect()
+    table = PI.phq9_table(spark, sf001).count()
+    assert len(rows) == 9 and 0 < rows[0].n <= table
+    assert all(r.correlation is None or -1 <= r.correlation <= 1 for r in rows)
+
+
+def test_interval_metrics(spark):
+    end = datetime.datetime(2025, 8, 4, 1, tzinfo=datetime.timezone.utc)  # 10:00 local time
+    rows = spark.createDataFrame(
+        [("u", "https://www.google.com/search?q=a", end, 60), ("u", "https://a.example/", end, 5),
+         ("u", "https://a.example/", None, 900), ("u", "https://a.example/", end, None)],
+        "user_id string, url string, end_time timestamp, duration_seconds long")
+    day, = M.daily_metrics(M.interval_events(rows)).collect()
+    assert (day.total_usage, day.session_length_max, day.search_freq) == (1.08, 1.0, 1)
+
+
+def test_interval_metrics_job(spark, sf001):
+    assert PI.visit_intervals_metrics(spark, sf001).count() > 0

@@ -102,6 +102,21 @@ def test_signals_to_events_rerun_adds_nothing(spark, sf0001, tmp_path):
     assert n1 == n2 > 0
 
 
+def test_tab_counts_follow_a_timer_through_idle_minutes(spark):
+    minute = 60_000
+    runs = spark.createDataFrame([("u", 1, 0, 4 * minute), ("u", 2, 10 * minute, 11 * minute - 1),
+                                  ("u", 3, 20 * minute, 21 * minute)],
+                                 "user_id string, run_id long, started_ms long, ended_ms long")
+    tabs = spark.createDataFrame([(1, 7), (1, 7), (1, 8)], "run_id long, tab_id long")
+    signals = spark.createDataFrame(
+        [("u", 1, 5, "create", 9), ("u", 1, 5, "create", 9), ("u", 2, 2 * minute, "remove", 7),
+         ("u", 3, 2 * minute + 1, "remove", 8), ("u", 4, 9 * minute, "create", 1),
+         ("u", 5, 20 * minute + 5, "create", 2)],
+        "user_id string, seq long, ts long, kind string, tab_id long")
+    rows = S.tab_count_samples(signals, runs, tabs).orderBy("ts").collect()
+    assert [(r.ts // minute, r["count"]) for r in rows] == [(1, 3), (2, 2), (3, 1), (4, 1), (21, 1)]
+
+
 def test_tab_counts_never_negative(spark, sf0001):
     rows = PS.tab_count_samples(spark, sf0001)
     assert rows.where("count < 0").count() == 0
