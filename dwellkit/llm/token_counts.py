@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from dwellkit.llm.arrow import map_rows
 from dwellkit.llm.encoders import encoder
 
-#: Chunks and words remembered by a worker; the memory starts anew when it is full.
+#: Chunks and words remembered by a worker; a full memory starts anew with the next text.
 REMEMBERED = 600_000
 #: Words above this length use the recursion over tokens.
 LONG_WORD = 48
@@ -93,8 +93,6 @@ class PrefixCounts(dict):
 
     def learn(self, words: set[str]) -> None:
         """Add the steps of normalised words."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
         short = []
         for word in words:
             if len(word) > LONG_WORD:
@@ -114,8 +112,6 @@ class PrefixCounts(dict):
 
     def add(self, chunks: set[str]) -> None:
         """Add the steps of chunks of text that hold no blank."""
-        if len(self) > REMEMBERED:
-            self.clear()
         split = {}
         for chunk in chunks:
             lower = self.encoder.normal(chunk)
@@ -128,10 +124,15 @@ class PrefixCounts(dict):
         new = {w for words in split.values() for w in words if not self.blank.match(w)}
         self.learn(new.difference(self.words))
         for chunk, words in split.items():
-            self[chunk] = b"".join([self.words.get(w) or bytes(len(w)) for w in words])
+            self[chunk] = b"".join([bytes(len(w)) if self.blank.match(w) else self.words[w]
+                                    for w in words])
 
     def steps(self, text: str) -> bytes:
         """The text's steps: a signed byte for each character."""
+        # Only here: within a text, what was found in the memories must stay.
+        for memory in (self, self.words):
+            if len(memory) > REMEMBERED:
+                memory.clear()
         chunks = text.split(" ")
         if missing := {c for c in chunks if c not in self}:
             self.add(missing)

@@ -67,6 +67,15 @@ def test_prefix_counts(spark):
     assert (row.n, row.k) == (2, len("one two "))
 
 
+def test_prefix_counts_with_a_full_memory(monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED", 3)
+    table, library = token_counts.PrefixCounts(WORD), encoder(WORD).library
+    for text in ["one two, three four five", "one six, two-three seven", "two eight.three nine one"] * 2:
+        steps = np.cumsum(np.frombuffer(table.steps(text), np.int8), dtype=int)
+        assert steps.tolist() == [len(library.encode(text[:k], add_special_tokens=False).ids)
+                                  for k in range(1, len(text) + 1)]
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_files_round_trip(spark, tmp_path, encoding):
     path = str(tmp_path / "ids")
