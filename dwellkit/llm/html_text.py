@@ -26,6 +26,9 @@ HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "se
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "input", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that can stand in a head; any other, or text, closes it, as its end tag may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style",
+           "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
 #: Elements that a new one of the kind closes, as their end tags are often left out.
@@ -52,6 +55,8 @@ class Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.stack and self.stack[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -81,6 +86,8 @@ class Blocks(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self.stack and self.stack[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             self.parts.append(data)
             if self.links:

@@ -236,6 +236,12 @@ def test_mixing_meets_marginals(spark):
     assert len(rows) == 309 and 0.2 < kept < 1 and all(0 <= r.probability <= 1 for r in rows)
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href=/>", "", "</head><body>"])
+def test_text_after_an_open_head(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>\n{start}Some text"
+    assert [text for text, _, _ in html_text.Blocks(page).found] == ["Some text"]
+
+
 def test_page_text(spark):
     texts = [t + "." for t in sentences(80)]
     held, wrong, total = html_text.labelled_pages(texts, 60, seed=8), 0, 0
