@@ -28,8 +28,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics near their target shares."""
-    return mixing.mix(docs).where("selected").select(docs.columns)
+    """Sample documents so that sources, languages and topics meet their target shares."""
+    return mixing.sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Samples documents so that tokens follow target shares of sources, languages and topics.
 
 Iterative proportional fitting scales the token counts of all combinations
-until every marginal meets its target.  A document's probability is its
-combination's weight, scaled so that the wanted share of tokens stays.
+until every marginal meets its target.  A document is taken as often as its
+combination's weight says, scaled to the wanted number of tokens: groups that
+must shrink lose documents, and groups that must grow repeat theirs.
 """
 
 from __future__ import annotations
@@ -85,29 +86,24 @@ def tempered(shares: pd.Series, power: float) -> pd.Series:
     return raised / raised.sum()
 
 
-def calibrate(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
-    """Probabilities ``min(1, scale * weight)`` that keep the wanted share of tokens."""
-    low, high = 0.0, 1 / max(weights[tokens > 0].min(initial=1.0), 1e-12)
-    for _ in range(100):
-        scale = (low + high) / 2
-        if (tokens * np.minimum(1, scale * weights)).sum() < keep * tokens.sum():
-            low = scale
-        else:
-            high = scale
-    return np.minimum(1, high * weights)
+def expected_copies(tokens: np.ndarray, weights: np.ndarray, keep: float) -> np.ndarray:
+    """Weights scaled so that the sample has ``keep`` times the tokens; they may exceed 1."""
+    return weights * (keep * tokens.sum() / max((tokens * weights).sum(), 1e-300))
 
 
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None,
         power: float = 0.8, keep: float = 0.85, topics: int = 8, seed: int = 1) -> DataFrame:
-    """All documents with ``topic, n_tokens, weight, probability, selected`` added.
+    """All documents with ``topic, n_tokens, weight, probability, selected, copies`` added.
 
     ``targets`` names token shares by value for ``source``, ``lang`` or
     ``topic``; a dimension without them gets its present shares, tempered by
-    ``power``.  ``keep`` is the share of tokens to select.  Null values and
+    ``power``.  ``keep`` is the sample's size as a share of all tokens.  The
+    sample meets the targets when each document is taken ``copies`` times;
+    ``selected`` says whether it is taken at all.  Null values and
     values beyond the largest thousand form groups like any other, and an
     empty text has no tokens and is selected like the rest of its group.
     Selection depends on ``doc_id`` and ``seed`` alone, so repeated rows stay
-    or go together.  Columns of these five names are replaced.
+    or go together.  Columns of these six names are replaced.
     """
     centres = fit_topics(docs, topics)
 
@@ -117,7 +113,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
         near = [str(int(np.argmax(centres @ p))) for _, p in found]
         return pd.DataFrame({"topic": near, "n_tokens": [n for n, _ in found]})
 
-    added = ["topic", "n_tokens", "weight", "probability", "selected"]
+    added = ["topic", "n_tokens", "weight", "probability", "selected", "copies"]
     plain = docs.drop(*added).withColumn("_d", described(F.col("text").cast("binary")))
     full = plain.select(*[c for c in plain.columns if c != "_d"], "_d.*")
     # At most a thousand values and REST in each dimension bound what reaches the driver.
@@ -148,10 +144,19 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
         wanted.append(want.to_numpy())
     tokens = cells["tokens"].to_numpy(float)
     cells["weight"] = rake(tokens, places, wanted) if len(cells) else []
-    cells["probability"] = calibrate(tokens, cells["weight"].to_numpy(float), keep)
+    cells["expected"] = expected_copies(tokens, cells["weight"].to_numpy(float), keep)
     plan = docs.sparkSession.createDataFrame(
-        [tuple(r) for r in cells[[*keys, "weight", "probability"]].itertuples(index=False)],
-        ", ".join(f"{k} string" for k in keys) + ", weight double, probability double")
+        [tuple(r) for r in cells[[*keys, "weight", "expected"]].itertuples(index=False)],
+        ", ".join(f"{k} string" for k in keys) + ", weight double, _expected double")
     place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    whole = F.floor("_expected")
     return (full.select("*", *map(group, DIMENSIONS)).join(F.broadcast(plan), keys, "left")
-            .drop(*keys).withColumn("selected", place < F.col("probability")))
+            .withColumn("probability", F.least(F.lit(1.0), "_expected"))
+            .withColumn("copies", whole + (place < F.col("_expected") - whole).cast("int"))
+            .withColumn("selected", F.col("copies") > 0).drop(*keys, "_expected"))
+
+
+def sample(docs: DataFrame, **settings) -> DataFrame:
+    """The documents that ``mix`` takes, each as often as it says, with their own columns."""
+    taken = mix(docs, **settings).withColumn("_copy", F.explode(F.expr("array_repeat(0, int(copies))")))
+    return taken.select(docs.columns)

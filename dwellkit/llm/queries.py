@@ -31,7 +31,8 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sampling weight, probability and choice for every document, by source, language and topic."""
     return mixing.mix(documents(spark, source_dir)).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "selected")
+        "doc_id", "source", "lang", "topic", "n_tokens", "weight", "probability", "selected",
+        "copies")
 
 
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -236,6 +236,17 @@ def test_mixing_meets_marginals(spark):
     assert len(rows) == 309 and 0.2 < kept < 1 and all(0 <= r.probability <= 1 for r in rows)
 
 
+def test_samples_meet_their_targets(spark):
+    rows = [(i, t, "small" if i % 10 == 0 else "large", "en") for i, t in enumerate(sentences(4000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    targets = {"source": {"small": 0.5, "large": 0.5}, "topic": {"0": 1.0}}
+    taken = mixing.sample(docs, targets=targets, topics=1, keep=0.8).collect()
+    words = {s: sum(len(r.text.split()) for r in taken if r.source == s) for s in ("small", "large")}
+    total = sum(len(r[1].split()) for r in rows)
+    assert words["small"] / sum(words.values()) == pytest.approx(0.5, abs=0.03)
+    assert sum(words.values()) / total == pytest.approx(0.8, abs=0.04)
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href=/>", "", "</head><body>"])
 def test_text_after_an_open_head(start):
     page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>\n{start}Some text"
