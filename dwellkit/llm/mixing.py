@@ -8,17 +8,23 @@ must shrink lose documents, and groups that must grow repeat theirs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellkit.llm.arrow import arrow_schema, map_rows, table_of
 from dwellkit.llm.text import word_hashes
+from dwellkit.session import run_dir
 
 #: Hashed word cells of a topic profile.
 CELLS = 256
+#: Length of a stored profile, whose cells are whole numbers of 16 bits.
+FINE = 65_535
+SUMS = "centre int, cell int, total bigint"
 #: Values of a dimension with a share of their own; the others form one group, ``REST``.
 MOST_VALUES = 1000
 REST = "(other)"
@@ -26,32 +32,95 @@ DIMENSIONS = ("source", "lang", "topic")
 
 
 def profile(text: bytes | None) -> tuple[int, np.ndarray]:
-    """A text's word count and its damped, normalised word profile."""
+    """A text's word count and its damped word profile, of length ``FINE`` but for rounding."""
     words = word_hashes(text)
     cells = np.sqrt(np.bincount((words >> np.uint64(56)).astype(np.int64), minlength=CELLS))
-    return len(words), cells / (np.linalg.norm(cells) or 1)
+    return len(words), np.rint(cells * (FINE / (np.linalg.norm(cells) or 1))).astype(np.uint16)
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, max_rows: int = 4000) -> np.ndarray:
-    """Spherical k-means centres of word profiles, from at most ``max_rows`` documents."""
-    total = docs.count()
-    share = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000))
-    sample = docs.select("text").where(share < 1_000_000 * min(1.0, max_rows / max(total, 1)))
+def profiles(docs: DataFrame) -> DataFrame:
+    """One row ``source, lang, n_tokens, profile`` per document."""
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for source, lang, text in rows:
+            n, cells = profile(text)
+            yield source, lang, n, cells.tobytes()
 
-    @F.pandas_udf("array<double>")
-    def cells(text: pd.Series) -> pd.Series:
-        return pd.Series([profile(t)[1].tolist() for t in text])
+    return map_rows(docs.select(*(F.col(c).cast("string") for c in ("source", "lang")),
+                                F.col("text").cast("binary")),
+                    "source string, lang string, n_tokens bigint, profile binary", run)
 
-    rows = sample.select(cells(F.col("text").cast("binary")).alias("p")).limit(max_rows).collect()
-    if not rows:
+
+def points_of(column: pa.Array) -> np.ndarray:
+    """Stored profiles as rows of a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, CELLS).astype(float)
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point.  All numbers are whole, so the products are exact."""
+    return np.argmax(points @ centres.T, axis=1)
+
+
+def next_centre(found: DataFrame, centres: np.ndarray) -> np.ndarray | None:
+    """A profile drawn by its squared distance from the centres so far; equal ones count once.
+
+    Each profile waits for a time that its hash gives, shorter when it is far; the first one wins.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            points = points_of(batch.column(0))
+            points /= np.linalg.norm(points, axis=1, keepdims=True)
+            others = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+            apart = 1 - (points @ others.T).max(axis=1, initial=0)
+            chance = ((batch.column(1).to_numpy().view(np.uint64) >> np.uint64(11)) + 0.5) / (1 << 53)
+            wait = np.where(apart > 1e-9, -np.log(chance) / np.maximum(apart, 1e-9), np.inf)
+            i = int(np.argmin(wait))
+            if np.isfinite(wait[i]):
+                first = [min([*first, (float(wait[i]), batch.column(0)[i].as_py())])]
+        yield from table_of(first, "wait double, profile binary").to_batches()
+
+    drawn = (found.select("profile", F.xxhash64("profile", F.lit(len(centres))))
+             .mapInArrow(run, "wait double, profile binary").orderBy("wait", "profile").first())
+    return drawn and whole_centres(np.frombuffer(drawn["profile"], np.uint16)[None].astype(float))
+
+
+def whole_centres(sums: np.ndarray) -> np.ndarray:
+    """Centres in the directions of the sums, in whole numbers."""
+    return np.rint(sums * ((1 << 20) / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)))
+
+
+def fit_topics(found: DataFrame, topics: int = 8, rounds: int = 20) -> np.ndarray:
+    """Spherical k-means centres of all stored profiles; Spark adds up each round's sums."""
+    found = found.where("n_tokens > 0").select("profile")
+    centres = np.zeros((0, CELLS))
+    while len(centres) < topics and (new := next_centre(found, centres)) is not None:
+        centres = np.vstack([centres, new])
+    if not len(centres):
         return np.zeros((1, CELLS))
-    points = np.array(sorted(r["p"] for r in rows))
-    centres = points[np.linspace(0, len(points) - 1, min(topics, len(points))).astype(int)]
-    for _ in range(20):
-        nearest = np.argmax(points @ centres.T, axis=1)
-        sums = np.stack([points[nearest == k].sum(axis=0) for k in range(len(centres))])
-        norms = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(norms > 0, sums / np.maximum(norms, 1e-12), centres)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape)
+        for batch in batches:
+            points = points_of(batch.column(0))
+            near = nearest(points, centres)
+            for k in range(len(sums)):
+                sums[k] += points[near == k].sum(axis=0)
+        at, cells = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(at, pa.int32()), pa.array(cells, pa.int32()),
+             pa.array(sums[at, cells].astype(np.int64))], schema=arrow_schema(SUMS))
+
+    for _ in range(rounds if len(centres) > 1 else 1):
+        sums = np.zeros(centres.shape)
+        for k, cell, total in (found.mapInArrow(add_up, SUMS).groupBy("centre", "cell")
+                               .agg(F.sum("total")).collect()):
+            sums[k, cell] = total
+        moved = np.where(sums.any(axis=1, keepdims=True), whole_centres(sums), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
     return centres
 
 
@@ -105,19 +174,26 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     Selection depends on ``doc_id`` and ``seed`` alone, so repeated rows stay
     or go together.  Columns of these six names are replaced.
     """
-    centres = fit_topics(docs, topics)
+    path = run_dir(docs.sparkSession, "profiles")
+    profiles(docs).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    centres = fit_topics(found, topics)
 
     @F.pandas_udf("struct<topic string, n_tokens bigint>")
     def described(text: pd.Series) -> pd.DataFrame:
-        found = [profile(t) for t in text]
-        near = [str(int(np.argmax(centres @ p))) for _, p in found]
-        return pd.DataFrame({"topic": near, "n_tokens": [n for n, _ in found]})
+        described = [profile(t) for t in text]
+        near = [str(nearest(p[None].astype(float), centres)[0]) for _, p in described]
+        return pd.DataFrame({"topic": near, "n_tokens": [n for n, _ in described]})
+
+    @F.pandas_udf("string")
+    def topic(stored: pd.Series) -> pd.Series:
+        return pd.Series(nearest(points_of(pa.array(stored, pa.binary())), centres).astype(str))
 
     added = ["topic", "n_tokens", "weight", "probability", "selected", "copies"]
     plain = docs.drop(*added).withColumn("_d", described(F.col("text").cast("binary")))
     full = plain.select(*[c for c in plain.columns if c != "_d"], "_d.*")
     # At most a thousand values and REST in each dimension bound what reaches the driver.
-    sizes = full.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    sizes = found.withColumn("topic", topic("profile")).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     sizes = sizes.select(*(F.coalesce(c, F.lit("(none)")).alias(c) for c in DIMENSIONS), "tokens")
     sizes = sizes.persist()
     named = {}

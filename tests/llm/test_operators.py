@@ -247,6 +247,14 @@ def test_samples_meet_their_targets(spark):
     assert sum(words.values()) / total == pytest.approx(0.8, abs=0.04)
 
 
+def test_topics_when_one_text_fills_most_rows(spark):
+    themes = [[f"{theme}{i}" for i in range(20)] for theme in ("sea", "law", "art", "tax")]
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(themes[i % 4], k=60)) for i in range(400)] + ["sea10 sea11 sea12"] * 9000
+    found = mixing.mix(docs_of(spark, texts), topics=5).select("topic").distinct()
+    assert found.count() == 5  # equal starting centres would leave some topics empty
+
+
 @pytest.mark.parametrize("start", ["<body><p>", "<p>", "<a href=/>", "", "</head><body>"])
 def test_text_after_an_open_head(start):
     page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>\n{start}Some text"
