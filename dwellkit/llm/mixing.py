@@ -25,7 +25,8 @@ CELLS = 256
 #: Length of a stored profile, whose cells are whole numbers of 16 bits.
 FINE = 65_535
 SUMS = "centre int, cell int, total bigint"
-#: Values of a dimension with a share of their own; the others form one group, ``REST``.
+#: Largest values of a dimension with a share of their own, beside those with a target; the
+#: others form one group, ``REST``.
 MOST_VALUES = 1000
 REST = "(other)"
 DIMENSIONS = ("source", "lang", "topic")
@@ -169,7 +170,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     ``power``.  ``keep`` is the sample's size as a share of all tokens.  The
     sample meets the targets when each document is taken ``copies`` times;
     ``selected`` says whether it is taken at all.  Null values and
-    values beyond the largest thousand form groups like any other, and an
+    values without a target beyond the largest thousand form groups like any other, and an
     empty text has no tokens and is selected like the rest of its group.
     Selection depends on ``doc_id`` and ``seed`` alone, so repeated rows stay
     or go together.  Columns of these six names are replaced.
@@ -192,14 +193,15 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     added = ["topic", "n_tokens", "weight", "probability", "selected", "copies"]
     plain = docs.drop(*added).withColumn("_d", described(F.col("text").cast("binary")))
     full = plain.select(*[c for c in plain.columns if c != "_d"], "_d.*")
-    # At most a thousand values and REST in each dimension bound what reaches the driver.
+    # The largest thousand values, those with targets and REST bound what reaches the driver.
     sizes = found.withColumn("topic", topic("profile")).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
     sizes = sizes.select(*(F.coalesce(c, F.lit("(none)")).alias(c) for c in DIMENSIONS), "tokens")
     sizes = sizes.persist()
     named = {}
     for c in DIMENSIONS:
         top = sizes.groupBy(c).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), c)
-        named[c] = [r[c] for r in top.limit(MOST_VALUES).collect()]
+        largest = {r[c] for r in top.limit(MOST_VALUES).collect()}
+        named[c] = sorted(largest.union((targets or {}).get(c, ())))
 
     def group(c: str):
         value = F.coalesce(F.col(c), F.lit("(none)"))

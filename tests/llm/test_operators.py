@@ -236,7 +236,9 @@ def test_mixing_meets_marginals(spark):
     assert len(rows) == 309 and 0.2 < kept < 1 and all(0 <= r.probability <= 1 for r in rows)
 
 
-def test_samples_meet_their_targets(spark):
+@pytest.mark.parametrize("most_values", [1000, 1])
+def test_samples_meet_their_targets(spark, monkeypatch, most_values):
+    monkeypatch.setattr(mixing, "MOST_VALUES", most_values)
     rows = [(i, t, "small" if i % 10 == 0 else "large", "en") for i, t in enumerate(sentences(4000))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
     targets = {"source": {"small": 0.5, "large": 0.5}, "topic": {"0": 1.0}}
