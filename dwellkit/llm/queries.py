@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.llm import (embedding_dedup, fingerprints, html_text, lattice_lm, mixing, ngram_join,
-                          packing, token_counts, token_files, toxicity)
+from dwellkit.llm import (centroids, chat, embedding_dedup, filter_audit, fingerprints, html_text,
+                          lattice_lm, mixing, ngram_join, packing, token_counts, token_files, toxicity)
 from dwellkit.llm.arrow import keep_batches_small
 from dwellkit.llm.encoders import tokenizer_file
 from dwellkit.session import read_table, run_dir
@@ -83,3 +83,21 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log-probability of every document under the subword lattice and a plain word model."""
     return lattice_lm.score_documents(documents(spark, source_dir),
                                       tokenizer_file(UNIT_VOCABULARY), toxicity.held_out(folds=7))
+
+
+def clustered_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how far it lies from the cluster's centre."""
+    return centroids.cluster(read_table(spark, source_dir, "embeddings"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Write all conversations as training windows, and read turns and targets back from the files."""
+    keep_batches_small(conversations.sparkSession)
+    path = run_dir(conversations.sparkSession, "chat-windows")
+    chat.format_conversations(conversations, tokenizer_file(UNIT_VOCABULARY), CONTEXT).write.parquet(path)
+    return chat.read_back(conversations.sparkSession.read.parquet(path))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of the five document filters removes, per language, for every order and step."""
+    return filter_audit.audit(documents(spark, source_dir), read_table(spark, source_dir, "labels"))
