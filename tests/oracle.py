@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["raw_events", "browser_signals", "upload_batches", "users", "signup_requests",
-          "user_settings", "phq9_submissions", "feature_sheet", "risk_scores", "guide_cards"]
+          "user_settings", "phq9_submissions", "feature_sheet", "risk_scores", "guide_cards",
+          "documents", "labels"]
 
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
