@@ -20,7 +20,7 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellkit.llm.arrow import map_rows, table_of
@@ -193,8 +193,8 @@ def audit(docs: DataFrame, labels: DataFrame, rules: dict[str, Rule] = RULES,
         (alone - lost("kept")).alias("redundant"),
         (F.get("kept", everything - F.col("own")) - F.get("kept", F.lit(everything))).alias("unique_fails"),
         lost("good").alias("good_lost"), lost("toxic").alias("toxic_lost"))
-    shares = found.groupBy("part", "own").agg(F.sum("removed").alias("shapley"))
-    return found.join(shares, ["part", "own"]).drop("own")
+    filters = Window.partitionBy("part", "own")  # one row for each order
+    return found.withColumn("shapley", F.sum("removed").over(filters)).drop("own")
 
 
 #: The same audit with the production filters, document by document.
