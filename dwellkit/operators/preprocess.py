@@ -33,10 +33,68 @@ def require_features(df: DataFrame, features=FEATURES) -> None:
         raise ValueError(f"missing feature columns: {missing}")
 
 
+#: Most values of a column that are sorted in one place; larger columns are narrowed down first.
+HELD_VALUES = 100_000
+
+
 def exact_medians(df: DataFrame, cols) -> dict[str, float | None]:
-    """Exact medians (mean of the two middle values for an even count), one aggregate."""
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
+    """Exact medians (mean of the two middle values for an even count); null without values.
+
+    A sketch brackets each middle value, counting tells which bracket holds
+    its rank, and this repeats until a bracket is one value or holds few.  No
+    task holds more of a column than that, whatever its size.
+    """
+    counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
+    middles = [_Rank(c, rank, counts[c]) for c in cols if counts[c]
+               for rank in sorted({(counts[c] + 1) // 2, counts[c] // 2 + 1})]
+    while wide := [m for m in middles if m.value is None and m.size > HELD_VALUES]:
+        pivots = df.agg(*[m.pivots().alias(f"{i}") for i, m in enumerate(wide)]).first()
+        found = df.agg(*[m.places(pivots[i]).alias(f"{i}") for i, m in enumerate(wide)]).first()
+        for i, m in enumerate(wide):
+            m.narrow(pivots[i], found[i])
+    if few := [m for m in middles if m.value is None]:
+        values = df.agg(*[m.pick().alias(f"{i}") for i, m in enumerate(few)]).first()
+        for m, value in zip(few, values):
+            m.value = value
+    own = {c: [m.value for m in middles if m.column == c] for c in cols}
+    return {c: (v[0] + v[-1]) / 2 if v else None for c, v in own.items()}
+
+
+class _Rank:
+    """The value of one rank in a column, known to lie between two bounds that close in on it."""
+
+    def __init__(self, column: str, rank: int, size: int):
+        self.column, self.rank, self.size = column, rank, size
+        self.inside, self.value = F.col(column).isNotNull(), None
+
+    def _held(self) -> Column:
+        return F.when(self.inside, F.col(self.column))
+
+    def pivots(self) -> Column:
+        """Three values near the rank, rising."""
+        at = (self.rank - 0.5) / self.size
+        return F.percentile_approx(self._held(), [max(at - 1e-3, 0.0), at, min(at + 1e-3, 1.0)], 10_000)
+
+    def _ranges(self, pivots: list[float]) -> list[Column]:
+        low, middle, high = pivots
+        c = F.col(self.column)
+        return [c < low, (c >= low) & (c < middle), c == middle, (c > middle) & (c <= high), c > high]
+
+    def places(self, pivots: list[float]) -> Column:
+        """How many values lie below, between, at and above the pivots."""
+        return F.array(*[F.count_if(self.inside & r) for r in self._ranges(pivots)])
+
+    def narrow(self, pivots: list[float], counts: list[int]) -> None:
+        """Keep the range that holds the rank; each time at least the middle pivot goes."""
+        for place, (kept, count) in enumerate(zip(self._ranges(pivots), counts)):
+            if self.rank <= count:
+                self.inside, self.size = self.inside & kept, count
+                self.value = pivots[1] if place == 2 else None
+                return
+            self.rank -= count
+
+    def pick(self) -> Column:
+        return F.get(F.sort_array(F.collect_list(self._held())), F.lit(self.rank - 1))
 
 
 def approx_medians(df: DataFrame, cols, relative_error: float = 0.01) -> DataFrame:

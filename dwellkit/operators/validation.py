@@ -66,7 +66,7 @@ def missing_columns(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> list[str
 def coerce(sheet: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, with_position: bool = True) -> DataFrame:
     """Feature cells to doubles (missing and unparsable cells null), plus per-cell flags.
 
-    Adds ``row_pos`` (scan order; not on streams) and, per feature ``c``,
+    Adds ``row_pos`` (the row's place in its table; not on streams) and, per feature ``c``,
     ``c__missing`` and ``c__failed`` booleans.
     """
     df = row_positions(sheet) if with_position else sheet
