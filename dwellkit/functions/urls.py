@@ -39,12 +39,12 @@ def host_of_url(url: Column) -> Column:
     """Lower-case host of a ``scheme://`` URL, without credentials or port.
 
     The authority runs from ``//`` to the first ``/``, ``?`` or ``#``;
-    everything up to its last ``@`` and a trailing ``:digits`` are removed.
+    everything up to its last ``@`` and a trailing ``:`` with its digits, if any, are removed.
     URLs without ``scheme://`` (``//host``, ``about:blank``, null) give ''.
     """
     authority = F.regexp_extract(F.coalesce(url, F.lit("")), AUTHORITY_RE, 1)
     no_user = F.regexp_replace(authority, r"(?s)^.*@", "")
-    return F.lower(F.regexp_replace(no_user, r":[0-9]+$", ""))
+    return F.lower(F.regexp_replace(no_user, r":[0-9]*$", ""))
 
 
 def scrub_url(url: Column) -> Column:

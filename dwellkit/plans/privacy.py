@@ -66,13 +66,13 @@ WHERE NOT EXISTS (SELECT 1 FROM excluded x WHERE x.user_id = e.user_id AND x.hos
 EXTRACT_HOSTS_SQL = r"""
 SELECT id, lower(regexp_replace(regexp_replace(
          regexp_extract(coalesce(url, ''), '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1),
-         '^.*@', '', 's'), ':[0-9]+$', '')) AS host_of_url
+         '^.*@', '', 's'), ':[0-9]*$', '')) AS host_of_url
 FROM raw_events
 """
 
 _HOST_EXPR = r"""lower(regexp_replace(regexp_replace(
          regexp_extract(coalesce(url, ''), '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1),
-         '^.*@', '', 's'), ':[0-9]+$', ''))"""
+         '^.*@', '', 's'), ':[0-9]*$', ''))"""
 
 CATEGORIZE_SITES_SQL = f"""
 SELECT id, CASE

@@ -50,11 +50,20 @@ def _is_object_text(text: Column) -> Column:
     return F.get_json_object(text, "$").startswith("{")
 
 
+def accept_repeated_keys(df: DataFrame) -> None:
+    """JSON objects may repeat a key; Spark's parser rejects that unless told otherwise."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def _is_json(text: Column) -> Column:
-    """True when the whole text is one JSON value; a list around it exposes what follows."""
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return (F.try_variant_get(listed, "$[0]", "variant").isNotNull()
-            & F.try_variant_get(listed, "$[1]", "variant").isNull())
+    """True when the whole text is one JSON value.
+
+    In a list with the text's own hash behind it, the hash is the second item
+    only if the text neither closes the list nor adds items to it.
+    """
+    mark = F.md5(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(listed, "$[1]", "string") == mark, F.lit(False))
 
 
 def screen_batches(batches: DataFrame) -> DataFrame:
@@ -65,6 +74,7 @@ def screen_batches(batches: DataFrame) -> DataFrame:
     ``url``, ``startTime`` and ``endTime``.  ``items`` holds the raw JSON text
     of each array element, for the flattening step.
     """
+    accept_repeated_keys(batches)
     body = F.col("body")
     parsed = F.get_json_object(body, "$").isNotNull() & _is_json(body)
     event_items = F.from_json(body, "events array<string>").getField("events")
@@ -198,6 +208,7 @@ def parse_phq9(submissions: DataFrame, users: DataFrame) -> DataFrame:
     A valid body is a JSON object whose ``total_score`` is a JSON number with
     no fractional part between 0 and 27; text scores are rejected.
     """
+    accept_repeated_keys(submissions)
     attributed = attribute_batches(submissions, users)
     body = F.col("body")
     score = F.from_json(body, "total_score double").getField("total_score")

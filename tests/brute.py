@@ -17,7 +17,7 @@ def _host(url):
     if not m:
         return ""
     a = re.sub(r"^.*@", "", m.group(1), flags=re.S)
-    return re.sub(r":[0-9]+$", "", a).lower()
+    return re.sub(r":[0-9]*$", "", a).lower()
 
 
 def _clean(v):

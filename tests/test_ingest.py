@@ -48,6 +48,18 @@ def test_screening(spark):
     assert got["b11"] == (False, "not_array", 0)
 
 
+@pytest.mark.parametrize("body, reason", [
+    ('{"events":[{"ts":1}]}] x', "unparsable"), ('{"events":[{"ts":1}]}],[1', "unparsable"),
+    ('{"events":[{"ts":1}]},2', "unparsable"), ('{"events":[{"ts":1}]} {}', "unparsable"),
+    ("", "unparsable"), (" ", "unparsable"), (None, "unparsable"), ("nul", "unparsable"),
+    ('{"events":[{"ts":1,"ts":2}],"a":1,"a":2}', None), (' {"events":[{}]} \n', None), ("null", "not_array"),
+    ('"x"', "not_array"), ("3", "not_array"), ('{"events":[{"a":"]"}]}', None)])
+def test_only_whole_json_bodies_are_accepted(spark, body, reason):
+    """The bodies are made up; some close the list that a parser might put around them."""
+    row = spark.createDataFrame([("b", None, None, "events", body)], BATCH)
+    assert U.screen_batches(row).first().reason == reason
+
+
 def test_tokens(spark):
     got = {r.batch_id: (r.token, r.status) for r in U.attribute_batches(batches(spark), users(spark)).collect()}
     assert got["b8"] == (None, "missing") and got["b10"] == (None, "missing")

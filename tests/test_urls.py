@@ -18,6 +18,7 @@ CASES = [
     ("chrome://newtab/", "chrome://newtab/", "newtab", "other"),
     ("https://", "https://", "", "other"),
     ("about:blank", "about:blank", "", "other"),
+    ("https://a.example:/x", "https://a.example/x", "a.example", "other"),
     ("", "", "", "other"),
     (None, "", "", "other"),
     ("https://mail.google.com/x/ÄÖ?q", "https://mail.google.com/x/ÄÖ", "mail.google.com", "search"),
