@@ -1,11 +1,13 @@
 """Near-duplicate vectors by product quantisation with inverted lists and exact reranking.
 
-Unit vectors are stored under their nearest coarse centre, with codes for
-the subspaces of the residual.  A query probes every list that could hold a
-vector within reach, by its distance to the border between centres.  There
-it sums table distances of the codes; the known coding error of each vector
-turns that sum into a lower bound, so nothing within reach is passed over.
-What remains is compared by exact cosine in double precision.
+Unit vectors are stored in the list of their nearest centre, with codes for
+the subspaces of the residual.  Lists grow in number with the table and keep
+their size.  Where they would be too many for an index fitted on a sample, a
+fine level of centres divides what each coarse one leaves.  A query looks into
+the few lists nearest to it.  There it sums table distances of the codes; the known coding
+error of each vector turns that sum into a lower bound, so nothing within
+reach is passed over.  What remains is compared by exact cosine in double
+precision.  ``exact`` probes every list that could hold a vector within reach.
 
 Equal vectors are one entry with a count.  Long lists are cut into blocks
 that meet pairwise in different tasks, and a block pair returns counts and a
@@ -25,41 +27,67 @@ from pyspark.sql import functions as F
 
 from dwellkit.llm.arrow import arrow_schema, map_rows
 from dwellkit.llm.components import components
+from dwellkit.llm.sampling import first_rows
 from dwellkit.session import cut_lineage
 
 #: Vectors of a list in one block.
 BLOCK = 2000
+#: Vectors that a list should hold, and the most coarse centres.
+LIST_SIZE, MOST_COARSE = 500, 1000
+#: Lists that a query looks into; fine centres cut through groups, so they need more.
+PROBES, FINE_PROBES = 4, 8
 
 
 @dataclass(frozen=True)
 class Index:
-    """Coarse centres, and a codebook for each subspace of the residuals."""
-    centres: np.ndarray
+    """Coarse and fine centres, whose sums are the lists' centres, and codebooks for the residuals."""
+    coarse: np.ndarray
+    fine: np.ndarray
     books: np.ndarray  # subspace, code, dimension
+    exact: bool = False
+
+    def centres(self, places: np.ndarray) -> np.ndarray:
+        return self.coarse[places // len(self.fine)] + self.fine[places % len(self.fine)]
+
+    def near(self, units: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` lists nearest to each vector, the nearest first."""
+        breadth = len(self.coarse) if self.exact else min(FINE_PROBES, len(self.coarse))
+        found = []
+        for part in np.array_split(units, len(units) // 1000 + 1):
+            some = np.argpartition(squares(part, self.coarse), breadth - 1, axis=1)[:, :breadth]
+            apart = np.stack([squares(part - self.coarse[c], self.fine) for c in some.T], axis=1)
+            places = some[:, :, None] * len(self.fine) + np.arange(len(self.fine))
+            apart, places = apart.reshape(len(part), -1), places.reshape(len(part), -1)
+            order = np.argsort(apart, axis=1, kind="stable")[:, :count]
+            found.append(np.take_along_axis(places, order, axis=1))
+        return np.concatenate(found)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Nearest list, codes and coding error of unit vectors."""
-        lists = nearest(units, self.centres)
-        rest = split(units - self.centres[lists], len(self.books))
+        lists = self.near(units, 1)[:, 0]
+        rest = split(units - self.centres(lists), len(self.books))
         codes = np.stack([nearest(r, b) for r, b in zip(rest, self.books)], axis=1)
         return lists, codes, np.linalg.norm(units - self.decode(lists, codes), axis=1)
 
     def decode(self, lists: np.ndarray, codes: np.ndarray) -> np.ndarray:
         parts = [b[codes[:, i]] for i, b in enumerate(self.books)]
-        return self.centres[lists] + np.concatenate(parts, axis=1)
+        return self.centres(lists) + np.concatenate(parts, axis=1)
 
     def table_distances(self, units: np.ndarray, place: int, codes: np.ndarray) -> np.ndarray:
         """Distances from queries to the coded vectors of one list, by table lookup."""
         total = np.zeros((len(units), len(codes)))
-        for i, rest in enumerate(split(units - self.centres[place], len(self.books))):
+        for i, rest in enumerate(split(units - self.centres(np.array([place])), len(self.books))):
             total += squares(rest, self.books[i])[:, codes[:, i]]
         return np.sqrt(np.maximum(total, 0))
 
     def probes(self, units: np.ndarray, reach: float) -> list[np.ndarray]:
-        """Lists that can hold a vector within ``reach`` of each query."""
-        apart = np.sqrt(squares(self.centres, self.centres))
-        to = squares(units, self.centres)
-        own = to.argmin(axis=1)
+        """The lists that each query looks into."""
+        if not self.exact:
+            return list(self.near(units, FINE_PROBES if len(self.fine) > 1 else PROBES))
+        centres = self.centres(np.arange(len(self.coarse) * len(self.fine)))
+        apart = np.sqrt(squares(centres, centres))
+        to = squares(units, centres)
+        own = self.near(units, 1)[:, 0]
         with np.errstate(divide="ignore", invalid="ignore"):
             border = (to - to.min(axis=1, keepdims=True)) / (2 * apart[own])
         border[np.arange(len(units)), own] = 0
@@ -93,19 +121,27 @@ def k_means(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit(vectors: DataFrame, lists: int = 64, subspaces: int = 8, codes: int = 64,
+def fit(vectors: DataFrame, exact: bool = False, subspaces: int = 8, codes: int = 64,
         max_rows: int = 10_000) -> Index | None:
-    """Fit the index on at most ``max_rows`` distinct vectors, chosen by hash."""
-    rows = vectors.orderBy(F.xxhash64("vector"), "vector").select("vector").limit(max_rows).collect()
+    """Fit the index on at most ``max_rows`` distinct vectors, chosen by hash.
+
+    ``vectors`` has ``vector`` and its hash ``key``.  The number of lists
+    follows from the number of vectors.
+    """
+    share = F.col("key") / 2.0 ** 64 + 0.5
+    rows = first_rows(vectors.select("key", "vector"), share, ["key", "vector"], max_rows)
     if not rows:
         return None
     units = unit([r["vector"] for r in rows])
-    centres = k_means(units, min(lists, len(units)))
+    lists = math.ceil(vectors.count() / LIST_SIZE)
+    coarse = k_means(units, min(lists, MOST_COARSE))
+    rest = units - coarse[nearest(units, coarse)]
+    fine = k_means(rest, min(lists // MOST_COARSE, len(units))) if lists > MOST_COARSE else np.zeros_like(rest[:1])
     subspaces = math.gcd(subspaces, units.shape[1])
-    rest = split(units - centres[nearest(units, centres)], subspaces)
-    books = [k_means(r, codes) for r in rest]
+    parts = split(rest - fine[nearest(rest, fine)], subspaces)
+    books = [k_means(r, codes) for r in parts]
     size = max(map(len, books))
-    return Index(centres, np.stack([np.resize(b, (size, b.shape[1])) for b in books]))
+    return Index(coarse, fine, np.stack([np.resize(b, (size, b.shape[1])) for b in books]), exact)
 
 
 def unit(vectors: list[bytes]) -> np.ndarray:
@@ -130,7 +166,7 @@ def forest(close: np.ndarray) -> Iterator[tuple[int, int]]:
         yield row, int(close[row].argmax())
 
 
-def near_duplicates(embeddings: DataFrame, similarity: float = 0.95) -> DataFrame:
+def near_duplicates(embeddings: DataFrame, similarity: float = 0.95, exact: bool = False) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least
@@ -138,7 +174,8 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.95) -> DataFram
     links, and ``kept`` marks it.  Vectors that are null, empty or zero, or
     hold null or non-finite values, link with nothing; so do vectors of
     another length.  Repeated rows link with each other.  Other columns are
-    ignored.
+    ignored.  All links found are true; without ``exact``, a few between
+    vectors in different lists may be missed.
     """
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
         for vec_id, values in rows:
@@ -155,7 +192,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.95) -> DataFram
     found = []
     usable = packed.where("vector is not null")
     for (length,) in usable.select(size).distinct().collect():  # one length in a sound table
-        found.append(_linked(usable.where(size == length), similarity))
+        found.append(_linked(usable.where(size == length), similarity, exact))
     if not found:
         return packed.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                              F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -169,15 +206,15 @@ def near_duplicates(embeddings: DataFrame, similarity: float = 0.95) -> DataFram
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))
 
 
-def _linked(rows: DataFrame, similarity: float) -> DataFrame:
+def _linked(rows: DataFrame, similarity: float, exact: bool) -> DataFrame:
     """Rows ``vector, links, least`` for every distinct vector of one length."""
     same = cut_lineage(rows.groupBy("vector").agg(F.count("*").alias("copies"),
                                                   F.min("vec_id").alias("first"))
                        .withColumn("key", F.xxhash64("vector")))
-    index = fit(same)
+    index = fit(same, exact)
     shared = rows.sparkSession.sparkContext.broadcast(index)
     reach = math.sqrt(max(0.0, 2 - 2 * similarity)) + 1e-9
-    schema = "place int, key bigint, copies bigint, vector binary, codes binary, error double"
+    schema = "place bigint, key bigint, copies bigint, vector binary, codes binary, error double"
 
     def place(batches: Iterator[pa.RecordBatch], probing: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,9 +236,7 @@ def _linked(rows: DataFrame, similarity: float) -> DataFrame:
     narrow = same.select("key", "copies", "vector")
     stored = cut_lineage(narrow.mapInArrow(lambda b: place(b, False), schema))
     queries = narrow.mapInArrow(lambda b: place(b, True), schema)
-    # At most one row for each coarse centre.
-    blocks = F.broadcast(stored.groupBy("place").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
+    blocks = stored.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
 
     def blocked(df: DataFrame, own: str, other: str) -> DataFrame:
         spread = F.pmod(F.hash("key"), F.col("blocks")).alias(own)

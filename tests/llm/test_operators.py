@@ -149,22 +149,51 @@ def test_jaccard_groups_equal_brute_force(spark):
         [(len(s), r) for s, r in zip(sets, root)]
 
 
-def test_near_vectors_equal_brute_force(spark):
-    rng = np.random.default_rng(1)
-    base = rng.normal(size=(12, 16))
-    x = (base[rng.integers(0, 12, 300)] + rng.normal(size=(300, 16)) * 0.25).astype("f4")
+def vectors_near_others(n, groups, seed=1):
+    rng = np.random.default_rng(seed)
+    base = rng.normal(size=(groups, 16))
+    x = (base[rng.integers(0, groups, n)] + rng.normal(size=(n, 16)) * 0.25).astype("f4")
     x[5] = x[6]
     unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
-    close = unit @ unit.T >= 0.95
+    return x, unit @ unit.T >= 0.95
+
+
+def components_of(close):
+    """The least number reachable from each row, link by link."""
+    root = np.arange(len(close))
+    while True:
+        new = np.where(close, root[None, :], len(close)).min(axis=1)
+        if (new == root).all():
+            return root.tolist()
+        root = new
+
+
+@pytest.mark.parametrize("list_size, most", [(500, 1000), (20, 1000), (20, 4)])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, list_size, most):
+    monkeypatch.setattr(embedding_dedup, "LIST_SIZE", list_size)
+    monkeypatch.setattr(embedding_dedup, "MOST_COARSE", most)
+    x, close = vectors_near_others(300, 12)
     rows = [(i, v.tolist()) for i, v in enumerate(x)]
     rows += [(300, None), (301, []), (302, [0.0] * 16), (303, [None] * 16), (304, [float("nan")] * 16)]
     found = collect(embedding_dedup.near_duplicates(
-        spark.createDataFrame(rows, "vec_id long, embedding array<float>")), "vec_id")
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), exact=True), "vec_id")
     assert [found[i].n_links for i in range(305)] == [*(close.sum(1) - 1), 0, 0, 0, 0, 0]
-    assert all(found[int(a)].component_id == found[int(b)].component_id for a, b in zip(*np.nonzero(close)))
+    assert [found[i].component_id for i in range(305)] == [*components_of(close), *range(300, 305)]
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
 
 
+@pytest.mark.parametrize("list_size, most", [(20, 1000), (20, 10)])
+def test_recall_of_few_probes(spark, monkeypatch, list_size, most):
+    monkeypatch.setattr(embedding_dedup, "LIST_SIZE", list_size)
+    monkeypatch.setattr(embedding_dedup, "MOST_COARSE", most)
+    x, close = vectors_near_others(1500, 200)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = collect(embedding_dedup.near_duplicates(table), "vec_id")
+    links = close.sum(1) - 1
+    assert all(found[i].n_links <= links[i] for i in range(1500))
+    assert sum(found[i].n_links for i in range(1500)) >= 0.9 * links.sum()
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng, rows, labels = random.Random(5), [], []
     for i, text in enumerate(sentences(1600)):
