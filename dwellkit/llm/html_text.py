@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellkit.llm.arrow import map_rows
+from dwellkit.llm.sampling import first_rows
 
 HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "select", "textarea",
           "button", "iframe", "object"}
@@ -29,6 +30,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "
 #: Elements that can stand in a head; any other, or text, closes it, as its end tag may be left out.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style",
            "template", "title"}
+#: Elements whose classes tell about the page, not about a part of it.
+WHOLE_PAGE = {"html", "body"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
 #: Elements that a new one of the kind closes, as their end tags are often left out.
@@ -43,7 +46,8 @@ class Blocks(HTMLParser):
         self.found: list[tuple[str, tuple[str, ...], int]] = []
         self.stack: list[tuple[str, tuple[str, ...]]] = []
         self.parts: list[str] = []
-        self.linked = self.hidden = self.links = 0
+        self.linked = self.hidden = 0
+        self.link: int | None = None  # depth of the stack where a link was opened
         self.feed(page)
         self.close()
         self.flush()
@@ -54,43 +58,52 @@ class Blocks(HTMLParser):
             self.found.append((text, path, self.linked))
         self.parts, self.linked = [], 0
 
+    def pop(self) -> str:
+        """Close the innermost element; a link opened inside ends with it, even if its end tag is missing."""
+        closed, _ = self.stack.pop()
+        self.hidden -= closed in HIDDEN
+        if self.link is not None and self.link > len(self.stack):
+            self.link = None
+        return closed
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body" or self.stack and self.stack[-1][0] == "head" and tag not in IN_HEAD:
             self.handle_endtag("head")
         if tag in INLINE:
-            self.links += tag == "a"
+            if tag == "a":
+                self.link = len(self.stack)
             if tag == "br":
                 self.parts.append(" ")
             return
-        self.flush()
+        if not self.hidden and tag not in HIDDEN:  # a button or a picture doesn't divide its paragraph
+            self.flush()
         if tag in VOID:
             return
         if tag in UNNESTED and self.stack and self.stack[-1][0] in UNNESTED:
             if self.stack[-1][0] == tag or self.stack[-1][0] == "p":
-                self.stack.pop()
-        words = [w for k, v in attrs if k in ("class", "id", "role") and v
+                self.pop()
+        words = [w for k, v in attrs if k in ("class", "id", "role") and v and tag not in WHOLE_PAGE
                  for w in re.split(r"[^a-z]+", v.lower()) if w]
         self.stack.append((tag, (f"<{tag}>", *words)))
         self.hidden += tag in HIDDEN
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
-            self.links -= tag == "a" and self.links > 0
+            if tag == "a":
+                self.link = None
             return
-        self.flush()
+        if not self.hidden:
+            self.flush()
         if any(t == tag for t, _ in self.stack):
-            while True:
-                closed, _ = self.stack.pop()
-                self.hidden -= closed in HIDDEN
-                if closed == tag:
-                    break
+            while self.pop() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if self.stack and self.stack[-1][0] == "head" and data.strip():
             self.handle_endtag("head")
         if not self.hidden:
             self.parts.append(data)
-            if self.links:
+            if self.link is not None:
                 self.linked += len(data)
 
 
@@ -160,7 +173,7 @@ class Field:
         return out[::-1]
 
 
-#: Layout parts around an article, by what they are; {} holds text.
+#: Layout parts around an article, by what they are; {} holds text, and {w} a word that says nothing.
 ASIDES = [
     "<nav><ul>{li}</ul></nav>", '<div class="nav menu"><ul>{li}</ul></div>',
     '<div id="navigation">{li}</div>', '<div class="breadcrumb breadcrumbs">{a}</div>',
@@ -187,9 +200,11 @@ ARTICLES = [
     "<article>{x}</article>", "<main><article>{x}</article></main>", "<main>{x}</main>",
     '<div class="article content">{x}</div>', '<div id="content" class="post entry">{x}</div>',
     '<div class="story body text"><div>{x}</div></div>', '<section class="main">{x}</section>',
-]
+] + ["<div>{x}</div>", '<div class="{w}"><div class="{w}">{x}</div></div>', '<div id="{w}">{x}</div>'] * 2
 PARAGRAPHS = ["<p>{}</p>"] * 8 + ["<h2>{}</h2>", "<blockquote>{}</blockquote>", "<li>{}</li>",
                                   "<p><b>{}<br>", "<pre>{}</pre>", "<div>{}</div>", "<td>{}</td>"]
+#: Paragraphs of pages that have no others, as some editors write them.
+DIVS = ["<div>{}</div>", '<div class="{w}">{}</div>', '<div class="{w}"><span>{}</span></div>']
 #: Marks the text of article blocks in labelled pages; taken away before features are read.
 MARK = "\ue000"
 
@@ -203,9 +218,12 @@ def labelled_pages(texts: list[str], pages: int, seed: int = 1
         words = rng.choice(texts).split()[:rng.choice((3, 8, 20, 60, 200))]
         return mark + " ".join(words).replace("&", "&amp;").replace("<", "&lt;")
 
+    def word() -> str:
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 7)))
+
     def fill(layout: str) -> str:
         links = "".join(f'<li><a href="/">{text()[:20]}</a></li>' for _ in range(rng.randint(2, 7)))
-        for slot, make in (("{li}", lambda: links), ("{a}", lambda: f'<a href="/">{text()[:30]}</a>'),
+        for slot, make in (("{w}", word), ("{li}", lambda: links), ("{a}", lambda: f'<a href="/">{text()[:30]}</a>'),
                            ("{s}", lambda: text()[:40]), ("{t}", text)):
             while slot in layout:
                 layout = layout.replace(slot, make(), 1)
@@ -213,11 +231,12 @@ def labelled_pages(texts: list[str], pages: int, seed: int = 1
 
     for _ in range(pages):
         body = ["<h1>{}</h1>".format(text(MARK))] * (rng.random() < 0.8)
-        body += [rng.choice(PARAGRAPHS).format(text(MARK)) for _ in range(rng.randint(1, 14))]
+        kinds = DIVS if rng.random() < 0.25 else PARAGRAPHS
+        body += [rng.choice(kinds).replace("{w}", word()).format(text(MARK)) for _ in range(rng.randint(1, 14))]
         for part in rng.sample(ASIDES, rng.randint(0, 2)) + rng.sample(ENDS[:3], rng.randint(0, 1)):
             body.insert(rng.randint(1, len(body)), fill(part))
         page = "".join(map(fill, rng.sample(ASIDES, rng.randint(1, 5))))
-        page += rng.choice(ARTICLES).replace("{x}", "".join(body))
+        page += fill(rng.choice(ARTICLES)).replace("{x}", "".join(body))
         page += "".join(map(fill, rng.sample(ASIDES, rng.randint(0, 2)) + rng.sample(ENDS, 2)))
         blocks = Blocks(f"<body>{page}").found
         labels = [int(MARK in b[0]) for b in blocks]
@@ -226,8 +245,10 @@ def labelled_pages(texts: list[str], pages: int, seed: int = 1
 
 def train(pages: DataFrame, sample_pages: int = 200, made_pages: int = 600, passes: int = 4) -> Field:
     """Train the field on pages made from the text of at most ``sample_pages`` given pages."""
-    rows = (pages.select("html").where("html is not null")
-            .orderBy(F.xxhash64("html"), "html").limit(sample_pages).collect())
+    given = pages.where("html is not null").select("html", F.xxhash64("html").alias("key"))
+    first = first_rows(given.select("key").distinct(), F.col("key") / 2.0 ** 64 + 0.5, ["key"], sample_pages)
+    last = max((r["key"] for r in first), default=0)
+    rows = sorted(given.where(F.col("key") <= last).groupBy("key").agg(F.min("html").alias("html")).collect())
     texts = [b[0] for r in rows for b in Blocks(r["html"]).found] or ["text"]
     made = [([features(*b) for b in blocks], labels)
             for blocks, labels in labelled_pages(texts, made_pages)]

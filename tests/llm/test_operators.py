@@ -292,6 +292,41 @@ def test_text_after_an_open_head(start):
     assert [text for text, _, _ in html_text.Blocks(page).found] == ["Some text"]
 
 
+@pytest.fixture(scope="module")
+def page_field(spark):
+    texts = [t + "." for t in sentences(80)]
+    pages = [(i, f"<article><p>{t}</article>") for i, t in enumerate(texts)]
+    return html_text.train(spark.createDataFrame(pages, "page_id long, html string"))
+
+
+@pytest.mark.parametrize("layout", [
+    '<html class="menu"><body class="has-sidebar header-fixed footer"><nav><a href=/>home</a></nav>'
+    '<article class="post">{}</article><footer>© us</footer>',
+    '<body><nav><ul><li><a href=/>home</a></ul></nav><article><p>See <a href="/x">this.</p>{}</article>',
+    '<body><div class="nav menu"><a href=/>home</a></div><div class="x1"><div class="x2">{}</div></div>'])
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", '<div class="x3">{}</div>', "<p>{}"])
+def test_articles_in_common_layouts(page_field, layout, paragraph):
+    """The pages are made up."""
+    texts = [t + "." for t in sentences(12, seed=9) if len(t) > 80]
+    blocks = html_text.Blocks(layout.format("".join(paragraph.format(t) for t in texts))).found
+    kept = [b[0] for b, label in zip(blocks, page_field.decode(blocks)) if label]
+    assert [t for t in kept if t != "See this."] == texts
+
+
+def test_blocks_are_not_cut_by_buttons_and_pictures():
+    page = "<p>One <button>no</button>two <svg><g><text>no</text></g></svg>three<script>no</script> four</p><p>five"
+    assert [b[0] for b in html_text.Blocks(page).found] == ["One two three four", "five"]
+
+
+def test_decoding_equals_the_best_of_all_label_chains(page_field):
+    blocks = html_text.Blocks("<nav><a>menu</a></nav><p>A text.</p><div>b</div><p>Some more of it.</p><footer>© c</footer>").found
+    scores, moves = page_field.scores(blocks), page_field.moves
+
+    def value(labels):
+        return sum(s for s, x in zip(scores, labels) if x) + sum(moves[a][b] for a, b in zip(labels, labels[1:]))
+    assert page_field.decode(blocks) == list(max(itertools.product((0, 1), repeat=len(blocks)), key=value))
+
+
 def test_page_text(spark):
     texts = [t + "." for t in sentences(80)]
     held, wrong, total = html_text.labelled_pages(texts, 60, seed=8), 0, 0
