@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dwellkit.functions.numbers import round_half_up_2
 from dwellkit.functions.urls import host_of_url, is_trackable, scrub_url, site_category
 from dwellkit.operators.privacy import excluded_hosts
-from dwellkit.operators.sequence import carry_backward, carry_forward, running_sum
+from dwellkit.operators.sequence import Lookup, carry_forward, lookups, running_sum
 
 ORDER = ["ts", "seq"]
 MIN_STAY_MS = 1000
@@ -53,21 +53,6 @@ def visit_events(signals: DataFrame, settings: DataFrame) -> DataFrame:
                         F.col("tab_id").alias("tabId"))
 
 
-def _page_states(signals: DataFrame, settings: DataFrame) -> DataFrame:
-    """Distinct signals with ``trackable``, ``recording`` and the tab's ``page`` after the row."""
-    s = distinct_signals(signals.select(*SIGNAL_COLUMNS))
-    s = s.withColumn("trackable", (F.col("kind") == "navigate") & is_trackable(F.col("url")))
-    s = _flag_excluded(s, settings)
-    s = s.withColumn("recording", F.col("trackable") & ~F.col("excluded"))
-    tabbed = s.where(F.col("tab_id").isNotNull())
-    untabbed = s.where(F.col("tab_id").isNull()).withColumn("page", F.lit(None).cast("string"))
-    page_change = F.when(F.col("recording"), F.struct(F.col("url").alias("u"))) \
-        .when(F.col("kind") == "remove", F.struct(F.lit(None).cast("string").alias("u")))
-    tabbed = carry_forward(tabbed, ["user_id", "tab_id"], ORDER, {"page_rec": page_change}) \
-        .withColumn("page", F.col("page_rec.u")).drop("page_rec")
-    return tabbed.unionByName(untabbed)
-
-
 def dwell_sessions(signals: DataFrame, settings: DataFrame,
                    min_stay_ms: int = MIN_STAY_MS) -> DataFrame:
     """Foreground stays longer than ``min_stay_ms``, stamped with the closing signal.
@@ -79,22 +64,25 @@ def dwell_sessions(signals: DataFrame, settings: DataFrame,
     one, which then emits nothing.  Time on an untrackable page stays credited to the
     tab's previous page.  Stays never closed emit nothing.
     """
-    s = _page_states(signals, settings)
-    kind = F.col("kind")
-    opens = ((kind.isin("activate", "focus") & F.col("page").isNotNull())
-             | (F.col("recording") & F.coalesce(F.col("is_active"), F.lit(False))))
-    opens = opens & F.col("tab_id").isNotNull()
-    s = s.withColumn("opens", F.coalesce(opens, F.lit(False)))
-    closer = F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"))
-    s = carry_backward(s, ["user_id"], ORDER,
-                       {"user_close": F.when(kind.isin("activate", "focus", "blur"), closer),
-                        "next_open": F.when(F.col("opens"), closer)})
-    tabbed = s.where(F.col("tab_id").isNotNull())
-    tabbed = carry_backward(tabbed, ["user_id", "tab_id"], ORDER, {
-        "tab_close": F.when(F.col("trackable") | (kind == "remove"), closer)})
-    stays = tabbed.where(F.col("opens")).withColumn(
-        "close", F.least(F.col("user_close"), F.col("tab_close"))).where(F.col("close").isNotNull())
-    stays = stays.where(F.coalesce(F.col("next_open") >= F.col("close"), F.lit(True)))
+    s = distinct_signals(signals.select(*SIGNAL_COLUMNS))
+    s = s.withColumn("trackable", (F.col("kind") == "navigate") & is_trackable(F.col("url")))
+    s = _flag_excluded(s, settings)
+    kind, tabbed = F.col("kind"), F.col("tab_id").isNotNull()
+    recording = F.col("trackable") & ~F.col("excluded") & tabbed
+    loads_active = recording & F.coalesce(F.col("is_active"), F.lit(False))
+    here = F.struct("ts", "seq")
+    s = lookups(s, "user_id", ORDER, {
+        "shown": Lookup(F.when(recording, F.struct(F.col("url").alias("page")))
+                        .when(kind == "remove", F.struct(F.lit(None).cast("string").alias("page"))),
+                        within=("tab_id",), current=True),
+        "user_close": Lookup(F.when(kind.isin("activate", "focus", "blur"), here), ahead=True),
+        "tab_close": Lookup(F.when(F.col("trackable") | (kind == "remove"), here), ahead=True, within=("tab_id",)),
+        # Other openings close the running stay themselves.
+        "replaced": Lookup(F.when(loads_active, here), ahead=True)})
+    s = s.withColumn("page", F.col("shown.page"))
+    opens = tabbed & F.col("page").isNotNull() & (kind.isin("activate", "focus") | loads_active)
+    stays = s.where(opens).withColumn("close", F.least("user_close", "tab_close"))
+    stays = stays.where(F.col("close").isNotNull() & F.coalesce(F.col("replaced") >= F.col("close"), F.lit(True)))
     stays = stays.withColumn("dwell_ms", F.col("close.ts") - F.col("ts")) \
         .where(F.col("dwell_ms") > min_stay_ms)
     page_host = host_of_url(F.col("page"))
@@ -117,18 +105,16 @@ def tab_intervals(signals: DataFrame) -> DataFrame:
     is_start = kind.isin("activate", "focus") | \
         ((kind == "navigate") & F.coalesce(F.col("is_active"), F.lit(False)))
     s = s.where(is_start | (kind == "blur")).withColumn("is_start", is_start)
-    mark = F.struct(F.col("ts").alias("ts"), F.col("seq").alias("seq"))
-    s = carry_forward(s, ["user_id"], ORDER, {
-        "prev": F.struct(F.col("is_start").alias("start"), F.col("tab_id").alias("tab"))},
-        include_current=False)
+    s = lookups(s, "user_id", ORDER, {
+        "prev": Lookup(F.struct(F.col("is_start").alias("start"), F.col("tab_id").alias("tab")))})
     change = (~F.col("is_start") | F.col("prev").isNull() | ~F.col("prev.start")
               | ~F.col("prev.tab").eqNullSafe(F.col("tab_id")))
     http = F.col("is_start") & F.coalesce(F.col("url").startswith("http"), F.lit(False))
-    s = s.withColumn("change", change).withColumn("http", http)
-    s = carry_forward(s, ["user_id"], ORDER, {"block_start": F.when(F.col("change"), mark)})
-    s = carry_forward(s, ["user_id"], ORDER, {"last_http": F.when(F.col("http"), mark)},
-                      include_current=False)
-    s = carry_backward(s, ["user_id"], ORDER, {"run_end": F.when(F.col("change"), mark)})
+    here = F.struct("ts", "seq")
+    s = lookups(s.withColumns({"change": change, "http": http}), "user_id", ORDER, {
+        "block_start": Lookup(F.when(F.col("change"), here), current=True),
+        "last_http": Lookup(F.when(F.col("http"), here)),
+        "run_end": Lookup(F.when(F.col("change"), here), ahead=True)})
     runs = s.where(F.col("http") & (F.col("last_http").isNull()
                                     | (F.col("last_http") < F.col("block_start")))
                    & F.col("run_end").isNotNull())
