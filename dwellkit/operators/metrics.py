@@ -63,6 +63,13 @@ def host_parts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
                  .alias("n_search")))
 
 
+def merge_parts(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up parts of the same ``keys + host`` that were made from different events."""
+    measures = [c for c in parts.columns if c not in (*keys, "host")]
+    return parts.groupBy(*keys, "host").agg(
+        *[(F.max if c == "max_ms" else F.sum)(c).alias(c) for c in measures])
+
+
 def combine_parts(parts: DataFrame, keys: Sequence[str], top_k: int = TOP_HOSTS) -> DataFrame:
     """Merge host parts into the nine metrics per ``keys``."""
     by_host = Window.partitionBy(*keys).orderBy(
@@ -142,7 +149,22 @@ def daily_metrics(events: DataFrame, inclusive_end: bool = True,
     With ``inclusive_end`` (the collector's ``BETWEEN``) an event exactly at
     local midnight counts in both adjacent days.
     """
-    m = period_metrics(events, 1, 0, inclusive_end, ("user_id",), utc_offset_ms)
+    return daily_from_parts(daily_parts(events, inclusive_end, utc_offset_ms), utc_offset_ms)
+
+
+DAILY_PART_KEYS = ["user_id", "period_day"]
+
+
+def daily_parts(events: DataFrame, inclusive_end: bool = True,
+                utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> DataFrame:
+    """Mergeable parts of the daily metrics, per user, local day and host."""
+    rows = assign_periods(events.select(*METRIC_INPUT_COLUMNS), 1, 0, inclusive_end, utc_offset_ms)
+    return host_parts(rows, DAILY_PART_KEYS)
+
+
+def daily_from_parts(parts: DataFrame, utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> DataFrame:
+    """The daily metrics from parts, one for each user, day and host."""
+    m = combine_parts(parts, DAILY_PART_KEYS)
     return m.select("user_id", day_to_date(F.col("period_day")).alias("day"),
                     day_start_epoch_ms(F.col("period_day"), utc_offset_ms).alias("day_start_ms"),
                     *METRIC_COLUMNS)

@@ -73,10 +73,9 @@ def build_feature_table(spark: SparkSession, source_dir: str, table_path: str |
 
 def write_features_daily(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the daily feature table on (user_id, analysis_date)."""
-    base = run_dir(spark, "features_daily")
-    path = table_path or f"{base}/table"
+    path = table_path or f"{run_dir(spark, 'features_daily')}/table"
     rows = FT.features_daily(_events(spark, source_dir))
-    upsert_partitions(rows, path, ["user_id", "analysis_date"], "analysis_date", f"{base}/staging")
+    upsert_partitions(rows, path, ["user_id", "analysis_date"], "analysis_date")
     return spark.read.parquet(path).select(*rows.columns)
 
 

@@ -48,7 +48,11 @@ repeat_site_ratio = _one_metric("repeat_site_ratio")
 
 def daily_metrics_table(events: DataFrame) -> DataFrame:
     """Rows of the daily metrics table: the nine metrics plus ``total_usage_daily``."""
-    m = M.daily_metrics(events)
+    return as_table_rows(M.daily_metrics(events))
+
+
+def as_table_rows(m: DataFrame) -> DataFrame:
+    """Daily metrics in the columns of their table."""
     return m.select("user_id", "day", "day_start_ms", "total_usage",
                     F.col("total_usage").alias("total_usage_daily"), *M.METRIC_COLUMNS[1:])
 
@@ -60,18 +64,12 @@ def refresh_daily_metrics(spark: SparkSession, source_dir: str,
     The table is keyed by ``(user_id, day_start_ms)`` and partitioned by
     ``day``; only touched days are rewritten.  Returns the table's rows.
     """
-    base = table_path or run_dir(spark, "daily_metrics")
-    path = f"{base}/table" if table_path is None else table_path
+    path = table_path or f"{run_dir(spark, 'daily_metrics')}/table"
     rows = daily_metrics_table(_events(spark, source_dir))
-    upsert_partitions(rows, path, DAILY_METRIC_KEYS, "day", f"{base}-staging-{_stamp()}")
+    upsert_partitions(rows, path, DAILY_METRIC_KEYS, "day")
     return spark.read.parquet(path).select(*rows.columns)
 
 
-def _stamp() -> str:
-    import uuid
-    return uuid.uuid4().hex
-
-
 def daily_metrics_half_open(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily metrics with half-open days: each event counts in exactly one day."""
     return M.daily_metrics(_events(spark, source_dir), inclusive_end=False)

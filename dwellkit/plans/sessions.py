@@ -54,18 +54,17 @@ def tab_count_samples(spark: SparkSession, source_dir: str) -> DataFrame:
 EVENT_LOG_KEYS = ["user_id", "seq", "type"]
 
 
-def append_events(events: DataFrame, path: str, staging_path: str) -> None:
+def append_events(events: DataFrame, path: str) -> None:
     """Add events to the log at ``path`` keyed by ``(user_id, seq, type)``; reruns add nothing new."""
     rows = events.withColumn("local_date", day_to_date(local_day_index(F.col("ts"))))
-    upsert_partitions(rows, path, EVENT_LOG_KEYS, "local_date", staging_path)
+    upsert_partitions(rows, path, EVENT_LOG_KEYS, "local_date")
 
 
 def signals_to_events(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
     """The collector as a batch job: consenting users' signals appended to an event log."""
-    base = run_dir(spark, "signal_events")
-    path = log_path or f"{base}/log"
+    path = log_path or f"{run_dir(spark, 'signal_events')}/log"
     events = S.signals_to_events(_signals(spark, source_dir), _settings(spark, source_dir))
-    append_events(events, path, f"{base}/staging")
+    append_events(events, path)
     return spark.read.parquet(path).select(*S.EVENT_LOG_COLUMNS)
 
 

@@ -49,10 +49,10 @@ def test_a_chain_of_registrations_is_settled_whole(spark):
     assert set(settled) == set(range(12))
 
 
-def test_one_day_is_written_by_several_tasks(spark):
-    rows = spark.range(1000).select(F.col("id").alias("user_id"), F.lit("2025-08-04").alias("day"))
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # it would join partitions this small
-    spark.conf.set(setting, "false")
-    tasks = clustered(rows, "day", ["user_id", "day"]).select(F.spark_partition_id()).distinct().count()
-    spark.conf.set(setting, "true")
-    assert tasks > 1
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(400_000).select(F.col("id").alias("user_id"), F.lit("2025-08-04").alias("day"))
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "100k")
+    clustered(rows.repartition(8), "day").write.partitionBy("day").parquet(str(tmp_path / "t"))
+    spark.conf.unset(setting)
+    assert len(spark.read.parquet(str(tmp_path / "t")).inputFiles()) > 1
