@@ -13,6 +13,7 @@ from dwellkit.functions.time import (
     local_weekday,
     period_start_days,
 )
+from dwellkit.operators.sequence import running_sums
 
 # Parts of the local day: (name, first hour, last hour).
 DAYPARTS = [("dawn", 0, 5), ("morning", 6, 11), ("afternoon", 12, 17), ("evening", 18, 20),
@@ -120,3 +121,62 @@ def correlations(rows: DataFrame, columns: Sequence[str], target: str) -> DataFr
     wide = rows.agg(F.count("*").alias("n"), *(correlation(c).alias(c) for c in columns))
     return wide.select(F.inline(F.array(*(
         F.struct(F.lit(c).alias("metric"), F.col("n"), F.col(c).alias("correlation")) for c in columns))))
+
+
+def dashboard_rows(users: DataFrame, cards: DataFrame, shares: DataFrame, dayparts: DataFrame,
+                   trend: DataFrame, week: str) -> DataFrame:
+    """One row per account with all that its dashboard shows in the week that starts on ``week``.
+
+    Takes the results of ``guidance_cards``, ``positive_content_share``,
+    ``daypart_profile`` and ``weekly_usage_trend``.  Band and message are null
+    without a questionnaire, shares without dwell time; other figures are 0.
+    """
+    start, user = F.lit(week).cast("date"), "user_id"
+    message = cards.where("position = 0").select(user, "band", F.col("body").alias("message"))
+    days = {"positive_week": F.col("weekday").isNull(), **{f"positive_{d}": F.col("weekday") == d for d in range(1, 8)}}
+    positive = shares.where(F.col("week_start") == start).groupBy(user).agg(
+        *[F.max(F.when(day, F.col("share"))).alias(name) for name, day in days.items()])
+    parts = [name for name, _, _ in DAYPARTS[1:] + DAYPARTS[:1]]
+    profile = dayparts.groupBy(user).agg(*[F.max(F.when(F.col("daypart") == p, F.col("pct"))).alias(p) for p in parts])
+    weeks = {f"hours_{ago}": F.date_sub(start, WEEK_DAYS * ago) for ago in range(4, -1, -1)}
+    hours = trend.groupBy(user).agg(
+        *[F.max(F.when(F.col("week_start") == day, F.col("hours"))).alias(name) for name, day in weeks.items()])
+    rows = users.select(user).distinct()
+    for part in (message, positive, profile, hours):
+        rows = rows.join(part, user, "left")
+    rows = rows.fillna(0.0, [*parts, *weeks])
+    change = F.when(F.col("hours_1") > 0, 100 * (F.col("hours_0") - F.col("hours_1")) / F.col("hours_1"))
+    return rows.select(user, "band", "message", *days, *parts, *weeks, change.alias("change_pct"))
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``keys, feature, value, n``: how often each value of each feature occurs, without nulls."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
+    return (rows.select(*keys, F.inline(pairs)).where("value is not null")
+            .groupBy(*keys, "feature", "value").agg(F.count("*").alias("n")))
+
+
+def distribution_distances(training: DataFrame, live: DataFrame, period: str, features: Sequence[str]) -> DataFrame:
+    """Largest gap between the training and live distribution functions, per period and feature.
+
+    0 for equal distributions, 1 for values that don't overlap, null without
+    training values.  Running counts over the distinct values are split by
+    size of the value, so no task holds a whole feature.
+    """
+    known = value_counts(training, [], features).withColumnRenamed("n", "train")
+    seen = value_counts(live, [period], features).withColumnRenamed("n", "live")
+    periods = live.select(period).distinct().select(
+        period, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    both = periods.join(known, "feature").withColumn("live", F.lit(0)).unionByName(
+        seen.withColumn("train", F.lit(0))).groupBy(period, "feature", "value").agg(
+        F.sum("train").alias("train"), F.sum("live").alias("live"))
+    both = both.withColumn("size", F.signum("value") * F.log1p(F.abs("value")) * 100)
+    both = running_sums(both, [period, "feature"], ["value"],
+                        {"train_to": F.col("train"), "live_to": F.col("live")}, bucket_ms=1, ts_col="size")
+    totals = both.groupBy(period, "feature").agg(F.sum("train").alias("n_train"), F.sum("live").alias("n_live"))
+    gap = F.abs(F.try_divide("train_to", "n_train") - F.try_divide("live_to", "n_live"))
+    found = both.join(totals, [period, "feature"]).groupBy(period, "feature").agg(
+        F.first("n_train").alias("n_train"), F.first("n_live").alias("n_live"), F.max(gap).alias("distance"))
+    return periods.join(found, [period, "feature"], "left").select(
+        period, "feature", F.coalesce("n_train", F.lit(0)).alias("n_train"),
+        F.coalesce("n_live", F.lit(0)).alias("n_live"), "distance")

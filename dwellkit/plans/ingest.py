@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellkit.operators import accounts, cleaning
-from dwellkit.operators.metrics import daily_metrics, interval_events
+from dwellkit.operators.metrics import METRIC_INPUT_COLUMNS, daily_metrics, interval_events
 from dwellkit.session import read_table, run_dir, spread
 from dwellkit.sources import uploads as U
+from dwellkit.sources.sinks import upsert_partitions
 
 EVENT_COLUMNS = ["batch_id", "pos", "user_id", "received_at", "ts", "type", "url", "host",
                  "category", "tabId", "dwell_ms", "speed_px_per_s", "count"]
@@ -96,6 +97,38 @@ def visit_intervals_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_metrics(events).drop("day_start_ms", "avg_tab_cnt")
 
 
+def first_uploads(accepted: DataFrame) -> DataFrame:
+    """Accepted uploads without later ones of the same user, format and body."""
+    first = accepted.groupBy("user_id", "format", F.sha2("body", 256)).agg(
+        F.min(F.struct("received_at", "batch_id")).alias("first"))
+    return accepted.join(first.select("first.batch_id"), "batch_id", "left_semi")
+
+
+def daily_metrics_from_uploads(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
+    """From raw uploads of both collectors to the daily metrics table.
+
+    Rejected uploads go to a quarantine with their reason.  The first copy of
+    each accepted one counts: its events, and the dwell and visit events of
+    its page intervals, form one log per user, which is written and from which
+    the metrics are upserted.
+    """
+    out = run_dir(spark, "upload_metrics")
+    batches, users = read_table(spark, source_dir, "upload_batches"), read_table(spark, source_dir, "users")
+    log = []
+    for fmt, events in (("events", U.flatten_event_batches),
+                        ("visits", lambda kept: interval_events(U.flatten_visit_batches(kept)))):
+        checked = U.screen_and_attribute(batches, users, fmt).checkpoint(eager=True)
+        checked.where("not landed").select("batch_id", "received_at", "format", "authorization", "body",
+                                           "reject_reason").write.mode("append").parquet(f"{out}/quarantine")
+        rows = events(first_uploads(checked.where("landed")))
+        log.append(rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast("long").alias(c)
+                                 for c in METRIC_INPUT_COLUMNS]))
+    log[0].unionByName(log[1]).write.parquet(f"{out}/events")
+    metrics, path = daily_metrics(spark.read.parquet(f"{out}/events")), table_path or f"{out}/daily_metrics"
+    upsert_partitions(metrics, path, ["user_id", "day_start_ms"], "day")
+    return spark.read.parquet(path).select(*metrics.columns)
+
+
 def phq9_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid questionnaires computed from the uploads (not written)."""
     return U.valid_phq9(read_table(spark, source_dir, "phq9_submissions"),

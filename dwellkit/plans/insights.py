@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellkit.functions.time import timestamp_to_epoch_ms
+from dwellkit.functions.time import (MONDAY_ANCHOR_DAYS, WEEK_DAYS, day_to_date, period_start_days,
+                                     timestamp_to_epoch_ms)
 from dwellkit.operators import features as FT
 from dwellkit.operators import guidance as G
 from dwellkit.operators import insights as I
+from dwellkit.operators import validation as V
 from dwellkit.operators.metrics import METRIC_COLUMNS, range_metrics
+from dwellkit.operators.preprocess import DISABLED_FEATURE
+from dwellkit.plans.features import training_rows
 from dwellkit.plans.ingest import phq9_table
 from dwellkit.plans.metrics import STUDY_FIRST_DAY, STUDY_LAST_DAY, _period_metrics_sql, metrics_sql_over
 from dwellkit.session import read_table, run_dir
@@ -17,6 +21,8 @@ from dwellkit.sources.sinks import upsert_partitions
 
 TREND_WEEKS = 8
 RANGE_DAYS_BEFORE = 7
+#: The week that the dashboard shows as this week.
+LATEST_WEEK = "2025-09-22"
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,6 +106,25 @@ def positive_content_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.positive_content_share(_events(spark, source_dir))
 
 
+def dashboard_feed(spark: SparkSession, source_dir: str, week: str = LATEST_WEEK) -> DataFrame:
+    """Write the table that the dashboard reads: each account's band, message and three charts."""
+    users, events = read_table(spark, source_dir, "users"), _events(spark, source_dir)
+    cards = G.guidance_cards(phq9_table(spark, source_dir), read_table(spark, source_dir, "guide_cards"))
+    path = f"{run_dir(spark, 'dashboard')}/feed"
+    I.dashboard_rows(users, cards, I.positive_content_share(events), I.daypart_profile(events),
+                     I.weekly_usage_trend(events, STUDY_FIRST_DAY, TREND_WEEKS), week).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each week's feature values from events lie from the classifier's training values."""
+    training, _ = training_rows(V.coerce(read_table(spark, source_dir, "feature_sheet")))
+    features = [f for f in V.FEATURES if f != DISABLED_FEATURE]
+    start = period_start_days(timestamp_to_epoch_ms(F.col("period_start")), WEEK_DAYS, MONDAY_ANCHOR_DAYS)
+    live = FT.feature_table(_events(spark, source_dir)).withColumn("week_start", day_to_date(start))
+    return I.distribution_distances(training, live.checkpoint(eager=True), "week_start", features)
+
+
 RISK_BANDS_SQL = """
 WITH tok AS (
   SELECT submission_id, received_at, body,
@@ -274,3 +299,25 @@ SELECT user_id, coalesce(active_days, 0) AS active_days, longest_gap_days, last_
        coalesce(questionnaires, 0) AS questionnaires
 FROM users JOIN longest USING (user_id) LEFT JOIN days USING (user_id) LEFT JOIN answered USING (user_id)
 """
+
+DASHBOARD_FEED_SQL = f"""
+WITH cards AS ({PHQ9_GUIDANCE_CARDS_SQL}), shares AS ({POSITIVE_CONTENT_SHARE_SQL}),
+parts AS ({DAYPART_PROFILE_SQL}), trend AS ({WEEKLY_USAGE_TREND_SQL}),
+p AS (SELECT user_id, max(share) FILTER (weekday IS NULL) AS positive_week,
+        {", ".join(f"max(share) FILTER (weekday = {d}) AS positive_{d}" for d in range(1, 8))}
+      FROM shares WHERE week_start = DATE '{LATEST_WEEK}' GROUP BY user_id),
+h AS (SELECT user_id,
+        {", ".join(f"max(hours) FILTER (week_start = DATE '{LATEST_WEEK}' - {7 * k}) AS hours_{k}" for k in range(5))}
+      FROM trend GROUP BY user_id),
+d AS (SELECT user_id,
+        {", ".join(f"max(pct) FILTER (daypart = '{n}') AS {n}" for n, _, _ in I.DAYPARTS)}
+      FROM parts GROUP BY user_id)
+SELECT u.user_id, c.band, c.body AS message, positive_week,
+  {", ".join(f"positive_{d}" for d in range(1, 8))},
+  {", ".join(f"coalesce({n}, 0) AS {n}" for n, _, _ in I.DAYPARTS)},
+  {", ".join(f"coalesce(hours_{k}, 0) AS hours_{k}" for k in range(5))},
+  CASE WHEN hours_1 > 0 THEN 100 * (hours_0 - hours_1) / hours_1 END AS change_pct
+FROM (SELECT DISTINCT user_id FROM users) u
+LEFT JOIN (SELECT * FROM cards WHERE position = 0) c USING (user_id)
+LEFT JOIN p USING (user_id) LEFT JOIN d USING (user_id) LEFT JOIN h USING (user_id)
+"""

@@ -1,13 +1,18 @@
 import datetime
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dwellkit.operators import guidance as G
 from dwellkit.operators import insights as I
 from dwellkit.operators import metrics as M
+from dwellkit.operators import validation as V
 from dwellkit.plans import features as PF
 from dwellkit.plans import ingest as PI
 from dwellkit.plans import insights as PN
+from dwellkit.plans.features import training_rows
 from tests.oracle import compare
 
 
@@ -73,3 +78,49 @@ def test_interval_metrics(spark):
 
 def test_interval_metrics_job(spark, sf001):
     assert PI.visit_intervals_metrics(spark, sf001).count() > 0
+
+
+def test_dashboard_rows_match_sql(spark, sf001, sf_odd):
+    for folder in (sf001, sf_odd):
+        ok, msg = compare(PN.dashboard_feed(spark, folder), folder, PN.DASHBOARD_FEED_SQL)
+        assert ok, msg
+
+
+def test_distances_between_distributions(spark):
+    training = [(1.0, 5.0, None), (2.0, 5.0, None), (3.0, -7.5, None), (4.0, 1e9, None)]
+    live = [("w1", 3.0, 5.0, 1.0), ("w1", 4.0, 5.0, 1.0), ("w1", 5.0, 5.0, 1.0), ("w2", 1.0, None, None)]
+    found = {(r.week, r.feature): tuple(r)[2:] for r in I.distribution_distances(
+        spark.createDataFrame(training, "a double, b double, c double"),
+        spark.createDataFrame(live, "week string, a double, b double, c double"), "week", ["a", "b", "c"]).collect()}
+    assert found == {("w1", "a"): (4, 3, 0.5), ("w1", "b"): (4, 3, 0.25), ("w1", "c"): (0, 3, None),
+                     ("w2", "a"): (4, 1, 0.75), ("w2", "b"): (4, 0, None), ("w2", "c"): (0, 0, None)}
+
+
+def test_drift_equals_sorted_values(spark, sf0001):
+    rows = PN.feature_drift(spark, sf0001).collect()
+    kept, _ = training_rows(V.coerce(spark.read.parquet(f"{sf0001}/feature_sheet.parquet")))
+    table = kept.toPandas()
+    live = PN.build_feature_table(spark, sf0001).toPandas()
+    day = (live["period_start"] + pd.Timedelta(hours=9)).dt.normalize()
+    live["week"] = (day - pd.to_timedelta(day.dt.weekday, unit="D")).dt.date
+    assert len(rows) == 9 * live["week"].nunique()
+    for r in rows:
+        a = np.sort(table[r.feature].dropna().to_numpy(float))
+        b = np.sort(live[live["week"] == r.week_start][r.feature].dropna().to_numpy(float))
+        at = np.concatenate([a, b])
+        gaps = np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)
+        assert (r.n_train, r.n_live) == (len(a), len(b)) and abs(r.distance - np.abs(gaps).max()) < 1e-9
+
+
+def test_metrics_from_uploads_ignore_copies(spark, sf0001, tmp_path):
+    (tmp_path / "t").mkdir()
+    batches = spark.read.parquet(f"{sf0001}/upload_batches.parquet")
+    later = batches.withColumns({"batch_id": F.concat("batch_id", F.lit("-again")),
+                                 "received_at": F.col("received_at") + F.expr("interval 3 hours")})
+    batches.unionByName(later).write.parquet(str(tmp_path / "t/upload_batches.parquet"))
+    spark.read.parquet(f"{sf0001}/users.parquet").write.parquet(str(tmp_path / "t/users.parquet"))
+    once, twice = (PI.daily_metrics_from_uploads(spark, d) for d in (sf0001, str(tmp_path / "t")))
+    assert once.count() > 0 and once.exceptAll(twice).count() == twice.exceptAll(once).count() == 0
+    landed = PI.ingest_event_uploads(spark, sf0001).select("user_id").union(
+        PI.ingest_visit_uploads(spark, sf0001).where("end_time is not null").select("user_id"))
+    assert once.select("user_id").distinct().exceptAll(landed.distinct()).count() == 0
