@@ -1,60 +1,69 @@
-"""Plain-Python replays of the signal log, for checking the Spark operators."""
+"""Plain replays of the signal log, written apart from the library, to check its operators.
+
+They follow the collector's rules one signal at a time and share no code with
+the batch operators or the streaming state machines.
+"""
 
 from __future__ import annotations
 
 import math
+import re
 
 import pandas as pd
 
-from dwellkit.streaming import machines
+
+def host_of(url) -> str:
+    found = re.match(r"[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", url or "", re.S)
+    return re.sub(":[0-9]*$", "", found[1].rpartition("@")[2]).lower() if found else ""
 
 
-def _host(url):
-    import re
-    if not isinstance(url, str):
-        return ""
-    m = re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)", url, re.S)
-    if not m:
-        return ""
-    a = re.sub(r"^.*@", "", m.group(1), flags=re.S)
-    return re.sub(r":[0-9]*$", "", a).lower()
+def ordered(signals: pd.DataFrame):
+    """Each user with their signals in order, copies left out; missing cells are None."""
+    for user, rows in signals.drop_duplicates(["user_id", "seq"]).groupby("user_id"):
+        rows = rows.sort_values(["ts", "seq"]).astype(object)
+        yield user, rows.where(rows.notna(), None).to_dict("records")
 
 
-def _clean(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
+def stays(signals: pd.DataFrame, settings: pd.DataFrame) -> list[tuple]:
+    """``user, seq, ts, tab, ms, page`` of every foreground stay over a second."""
+    excluded = {r.user_id: {h.strip() for h in r.exclude_hosts if h and h.strip()}
+                for r in settings.itertuples() if isinstance(r.exclude_hosts, (list, tuple)) or
+                hasattr(r.exclude_hosts, "tolist")}
+    out = []
+    for user, rows in ordered(signals):
+        pages, on_tab, since, page = {}, None, None, None
+        for r in rows:
+            kind, tab, url = r["kind"], r["tab_id"], r["url"]
+            web = kind == "navigate" and tab is not None and (url or "").startswith(("http://", "https://", "//"))
+            recorded = web and host_of(url) not in excluded.get(user, ())
+            switches = kind in ("activate", "focus", "blur")
+            if since is not None and (switches or (web or kind == "remove") and tab == on_tab):
+                if r["ts"] - since > 1000:
+                    out.append((user, int(r["seq"]), int(r["ts"]), int(on_tab), int(r["ts"] - since), page))
+                since = None
+            if recorded:
+                pages[tab] = url
+            elif kind == "remove":
+                pages.pop(tab, None)
+            shown = pages.get(tab) if tab is not None else None
+            if shown is not None and (kind in ("activate", "focus") or recorded and r["is_active"]):
+                on_tab, since, page = tab, r["ts"], shown
+    return sorted(out, key=repr)
 
 
-def replay(signals: pd.DataFrame, settings: pd.DataFrame | None, what: str) -> list[tuple]:
-    sig = signals.drop_duplicates(["user_id", "seq"]).sort_values(["user_id", "ts", "seq"])
-    excluded = {}
-    if settings is not None:
-        for rec in settings.itertuples(index=False):
-            hosts = rec.exclude_hosts
-            if hosts is None or (isinstance(hosts, float) and math.isnan(hosts)):
-                continue
-            excluded[rec.user_id] = {h.strip() for h in hosts if h is not None and h.strip()}
+def tab_runs(signals: pd.DataFrame) -> list[tuple]:
+    """``user, tab, start, end, seconds, url`` of every run on one tab of half a second or more."""
     out = []
-    for user, g in sig.groupby("user_id", sort=False):
-        state = {"dwell": machines.DwellState(), "interval": machines.IntervalState(),
-                 "scroll": {}}[what]
-        for rec in g.to_dict("records"):
-            rec = {k: _clean(v) for k, v in rec.items()}
-            for k in ("tab_id", "window_id", "seq", "ts"):
-                if rec.get(k) is not None:
-                    rec[k] = int(rec[k])
-            if what == "dwell":
-                rec["excluded"] = _host(rec["url"]) in excluded.get(user, set())
-                for e in machines.dwell_step(state, rec):
-                    out.append((user, e["seq"], e["ts"], e["tabId"], e["dwell_ms"], e["page"]))
-            elif what == "interval":
-                for e in machines.interval_step(state, rec):
-                    out.append((user, e["tab_id"], e["start_ms"], e["end_ms"],
-                                e["duration_seconds"], e["url"]))
-            else:
-                for e in machines.scroll_step(state, rec):
-                    out.append((user, e["seq"], e["ts"], e["tab_id"], e["speed"]))
+    for user, rows in ordered(signals):
+        run = None
+        for r in rows:
+            starts = r["kind"] in ("activate", "focus") or r["kind"] == "navigate" and r["is_active"]
+            if not starts and r["kind"] != "blur" or starts and run and run[0] == r["tab_id"]:
+                continue
+            if run:
+                seconds = math.floor((r["ts"] - run[1]) / 1000 + 0.5)
+                if seconds:
+                    tab = None if run[0] is None else int(run[0])
+                    out.append((user, tab, int(run[1]), int(r["ts"]), seconds, run[2]))
+            run = (r["tab_id"], r["ts"], r["url"]) if starts and (r["url"] or "").startswith("http") else None
     return sorted(out, key=repr)

@@ -2,7 +2,7 @@ import pytest
 
 from dwellkit.operators import sessions as S
 from dwellkit.plans import sessions as PS
-from tests.brute import replay
+from tests.brute import stays, tab_runs
 from tests.oracle import compare
 
 SIG = ("user_id string, seq long, ts long, kind string, tab_id long, window_id long, url string, "
@@ -77,11 +77,11 @@ def test_state_machines_agree_with_replay(spark, sf):
     sig = spark.read.parquet(f"{d}/browser_signals.parquet")
     st = spark.read.parquet(f"{d}/user_settings.parquet")
     psig, pst = sig.toPandas(), st.toPandas()
-    want = [w[:5] for w in replay(psig, pst, "dwell")]
+    want = [w[:5] for w in stays(psig, pst)]
     got = sorted(((r.user_id, r.seq, r.ts, r.tabId, r.dwell_ms) for r in S.dwell_sessions(sig, st).collect()),
                  key=repr)
     assert got == sorted(want, key=repr)
-    want = replay(psig, None, "interval")
+    want = tab_runs(psig)
     got = sorted(((r.user_id, r.tab_id, round(r.start_time.timestamp() * 1000),
                    round(r.end_time.timestamp() * 1000), r.duration_seconds, r.url)
                   for r in S.tab_intervals(sig).collect()), key=repr)
