@@ -14,24 +14,25 @@ not matter and the probabilities of all texts still add up to 1.
 
 Words and documents meet in blocks: a block's documents list the words they
 need, the word table answers each block once, and no task needs the whole
-table.
+table.  Words are counted and looked up by their 64-bit hashes, many texts at
+a time; a word's letters travel once for each block.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellkit.llm.arrow import arrow_schema, gathered, rows
-from dwellkit.llm.text import BASE, mix
+from dwellkit.llm.text import BASE, located_words, mix
 from dwellkit.session import run_dir
 
 START = "▁"
@@ -49,14 +50,71 @@ SHARED = 100
 RECURRENCE = 3000
 SCORES = ("doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
           "base_score double, score double")
-NEEDS = "block int, class int, word binary, count bigint"
+NEEDS = "block int, class int, hash bigint, word binary, count bigint"
+#: Bytes of text that share a block.
+BLOCK_BYTES = 16 << 20
+#: Bytes of text whose words are hashed at once; they should fit a processor's cache.
+CHUNK_BYTES = 1 << 18
+#: Bytes of distinct words that a task holds before it sends them on.
+HELD_BYTES = 64 << 20
 #: Bits of the unit lookup tables.
 SLOTS = 20
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """A text's words, A-Z lower-cased; ``bytes.split`` cuts at the space and bytes 9 to 13."""
-    return (text or b"").lower().split()
+def chunks(documents: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """Rows that end with a text, in lists of about ``CHUNK_BYTES``."""
+    held, size = [], 0
+    for row in documents:
+        held.append(row)
+        size += len(row[-1] or b"")
+        if size >= CHUNK_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def words_of(texts: Sequence[bytes | None]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of several texts in order, A-Z lower-cased.
+
+    Returns their hashes, the place of each text's first word (and the end), and an array that
+    holds the words at its even positions.
+    """
+    texts = [text or b"" for text in texts]
+    joined = b" ".join(texts).lower()
+    hashes, edges = located_words(joined)
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    words = pa.Array.from_buffers(pa.binary(), max(len(edges) - 1, 0),
+                                  [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(joined)])
+    return hashes, np.searchsorted(edges[0::2], begins), words
+
+
+class WordCounts:
+    """Counts of distinct words by group, with each word's letters kept once."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]] = []
+        self.size = 0
+
+    def add(self, groups: np.ndarray, hashes: np.ndarray, counts: np.ndarray, words: pa.Array,
+            stride: int = 1) -> None:
+        """Add counts of words; word ``i`` stands at ``i * stride`` in ``words``."""
+        if not len(hashes):
+            return
+        keys = mix(hashes + groups.astype(np.uint64) * np.uint64(BASE))
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.concatenate(([True], np.diff(keys[order]) != 0)))
+        first = order[starts]
+        letters = words.take(pa.array(first * stride))
+        self.parts.append((groups[first], hashes[first], np.add.reduceat(counts[order], starts), letters))
+        self.size += letters.nbytes
+
+    def merge(self) -> None:
+        """Count equal words of all parts together."""
+        parts, self.parts, self.size = self.parts, [], 0
+        if parts:
+            *numbers, words = zip(*parts)
+            self.add(*map(np.concatenate, numbers), pa.concat_arrays(words))
 
 
 class Units:
@@ -206,6 +264,15 @@ def train_weights(words: DataFrame, path: str, classes: int) -> np.ndarray:
     return weights
 
 
+def located(documents: Iterator[tuple], place: pd.Index) -> Iterator[tuple]:
+    """Documents with the positions of their words' hashes in ``place`` instead of their texts."""
+    for chunk in chunks(documents):
+        hashes, first, _ = words_of([row[-1] for row in chunk])
+        at = place.get_indexer(hashes.view(np.int64))
+        for row, start, end in zip(chunk, first, first[1:]):
+            yield *row[:-1], at[start:end]
+
+
 def earlier(at: np.ndarray) -> np.ndarray:
     """How often each value occurred before its position."""
     order = np.argsort(at, kind="stable")
@@ -219,7 +286,8 @@ def earlier(at: np.ndarray) -> np.ndarray:
 def class_of(docs: DataFrame) -> tuple[Column, int]:
     """The class of a document by its language, and the number of classes.
 
-    The most common languages have a class each; all others and null share the last.
+    The most common languages of the training documents ``docs`` have a class each; all others
+    and null share the last.
     """
     common = [r[0] for r in docs.where("lang is not null").groupBy("lang").count()
               .orderBy(F.desc("count"), "lang").limit(CLASSES - 1).collect()]
@@ -238,36 +306,47 @@ def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) ->
     a null ``held_out`` means false; other columns are ignored.
     """
     spark = docs.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kind, classes = class_of(docs)
+    held_out = F.coalesce(held_out, F.lit(False))
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    kind, classes = class_of(docs.where(~held_out))
     placed = docs.select(
-        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "doc_id", held_out.alias("held_out"),
         F.col("text").cast("binary").alias("text"), kind.alias("class"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, Counter] = {}
-        for held, text, kind, block in rows(batches):
-            found, words = counts.setdefault((block, kind), Counter()), words_of(text)
-            if held:
-                found.update(dict.fromkeys(set(words).difference(found), 0))
-            else:
-                found.update(words)
-        for (block, kind), found in counts.items():
-            words, times = list(found), np.fromiter(found.values(), np.int64, len(found))
-            for start in range(0, len(words), 20_000):
-                part = pa.array(words[start:start + 20_000], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(part), block, np.int32)),
-                     pa.array(np.full(len(part), kind, np.int32)), part,
-                     pa.array(times[start:start + 20_000])], schema=arrow_schema(NEEDS))
-
-    needs = (placed.select("held_out", "text", "class", "block").repartition(blocks, "block")
+        def send() -> Iterator[pa.RecordBatch]:
+            for groups, hashes, counts, words in found.parts:
+                for start in range(0, len(words), 20_000):
+                    at = slice(start, start + 20_000)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array((groups[at] // classes).astype(np.int32)),
+                         pa.array((groups[at] % classes).astype(np.int32)),
+                         pa.array(hashes[at].view(np.int64)), words[at], pa.array(counts[at])],
+                        schema=arrow_schema(NEEDS))
+
+        found = WordCounts()
+        for chunk in chunks(rows(batches)):
+            held, kinds, places, texts = zip(*chunk)
+            hashes, first, words = words_of(texts)
+            sizes = np.diff(first)
+            groups = np.array(places, np.int64) * classes + np.array(kinds, np.int64)
+            found.add(np.repeat(groups, sizes), hashes,
+                      np.repeat(1 - np.array(held, np.int64), sizes), words, stride=2)
+            if found.size > HELD_BYTES:
+                found.merge()
+                if found.size > HELD_BYTES // 2:
+                    yield from send()
+                    found = WordCounts()
+        found.merge()
+        yield from send()
+
+    needs = (placed.select("held_out", "class", "block", "text").repartition("block")
              .mapInArrow(needed, NEEDS))
     # A word has at most one entry per block, so its list of blocks is bounded.
     path = run_dir(spark, "word-counts")
-    (needs.groupBy("word").agg(
-        F.sum("count").alias("count"), F.collect_set("block").alias("blocks"),
+    (needs.groupBy("hash").agg(
+        F.min("word").alias("word"), F.sum("count").alias("count"), F.collect_set("block").alias("blocks"),
         *(F.sum(F.when(F.col("class") == k, F.col("count")).otherwise(0)).alias(f"count_{k}")
           for k in range(classes)))
      .write.parquet(path))
@@ -286,16 +365,16 @@ def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) ->
     spare, end = (DISCOUNT * kinds + PRIOR) / total_k, (ends + PRIOR) / total_k
     prior = np.log((ends + PRIOR) / (ends + PRIOR).sum())
     weights = train_weights(words, vocabulary_file, classes)
-    columns = "word binary, count bigint, blocks array<int>, scores array<float>"
+    columns = "hash bigint, count bigint, blocks array<int>, scores array<float>"
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = units_of(vocabulary_file)
         for batch in gathered(batches):
-            texts = [w.decode() for w in batch.column(0).to_pylist()]
+            texts = [w.decode() for w in batch.column("word").to_pylist()]
             log = np.empty((len(texts), classes))
             for at in by_length(texts) if texts else ():
                 log[at] = lattice(units, weights, [texts[i] for i in at])
-            counts = np.stack([batch.column(3 + k).to_numpy() for k in range(classes)], 1)
+            counts = np.stack([batch.column(f"count_{k}").to_numpy() for k in range(classes)], 1)
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(counts - DISCOUNT, 0) / total_k)
             scores = np.logaddexp(whole, np.log(spare) + log).astype(np.float32)
@@ -303,19 +382,19 @@ def score_documents(docs: DataFrame, vocabulary_file: str, held_out: Column) ->
                 pa.array(np.arange(len(texts) + 1) * classes, pa.int32()), pa.array(scores.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], schema=arrow_schema(columns))
 
-    answers = (words.select("word", "count", "blocks", *(f"count_{k}" for k in range(classes)))
+    answers = (words.select("hash", "count", "blocks", "word", *(f"count_{k}" for k in range(classes)))
                .mapInArrow(weigh, columns)
-               .select(F.explode("blocks").alias("block"), "word", "count", "scores"))
+               .select(F.explode("blocks").alias("block"), "hash", "count", "scores"))
 
     def total(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(answers["word"].to_pylist())}
+        place = pd.Index(answers["hash"].to_numpy())
         counts = answers["count"].to_numpy()
         scores = answers["scores"].combine_chunks().flatten().to_numpy().reshape(-1, classes).astype(float)
         base = np.log10((counts + 1) / (n + distinct + 1))
         end_base = math.log10((ends.sum() + 1) / (n + distinct + 1))
         out = []
-        for doc_id, held, text in zip(*(texts[c].to_pylist() for c in ("doc_id", "held_out", "text"))):
-            at = np.array(list(map(place.__getitem__, words_of(text))), np.int64)
+        documents = zip(*(texts[c].to_pylist() for c in ("doc_id", "held_out", "text")))
+        for doc_id, held, at in located(documents, place):
             seen = np.arange(len(at) + 1) + RECURRENCE
             again, log = earlier(at), scores[at] + math.log(RECURRENCE)
             used = again > 0

@@ -28,18 +28,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(text: bytes | None) -> np.ndarray:
-    """The 64-bit hashes of a text's words in order; empty for null and blank texts."""
-    b = np.frombuffer((text or b"").lower(), np.uint8)
+def located_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a lower-cased text's words in order, and where each word starts and ends."""
+    b = np.frombuffer(text, np.uint8)
     if not len(b):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     inside = np.zeros(len(b) + 2, np.int8)
     inside[1:-1] = ((b - 9) > 4) & (b != 32)  # unsigned bytes: 9 to 13 give 0 to 4
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[0::2], edges[1::2]
     sums = np.zeros(len(b) + 1, np.uint64)
     np.cumsum((b.astype(np.uint64) + np.uint64(1)) * _powers_of(BASE, len(b)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(b))[start])
+    return mix((sums[end] - sums[start]) * _powers_of(_INVERSE, len(b))[start]), edges
+
+
+def word_hashes(text: bytes | None) -> np.ndarray:
+    """The 64-bit hashes of a text's words in order; empty for null and blank texts."""
+    return located_words((text or b"").lower())[0]
 
 
 def ngram_hashes(words: np.ndarray, n: int, gap: int = 0) -> np.ndarray:
