@@ -6,6 +6,9 @@ its last word, known by then, plus the count of the word's part.  Short
 words get the counts of their parts from the merges; long runs without a
 break get them from a second recursion over tokens, so the work stays linear.
 
+Special tokens cut a text into parts that are encoded alone.  Characters that
+change when they are composed or lower-cased are counted on the changed text.
+
 Counts are stored as steps: one signed byte for each character, the change
 of the count.  Truncation and budget questions are then running sums.
 """
@@ -45,6 +48,8 @@ class PrefixCounts(dict):
         self.special = regex.compile("|".join(map(regex.escape, self.encoder.special)))
         self.pieces = regex.compile(self.encoder.pieces.pattern + r"|\s+")
         self.blank = regex.compile(r"\s")
+        # Marks and the later letters of a Korean syllable can merge with what stands before them.
+        self.clusters = regex.compile(r"(?s:.)[\p{M}\u1160-\u11ff]*")
         self.closing = np.zeros(max(self.ranks.values()) + 1, bool)
         self.closing[[i for token, i in self.ranks.items() if token.endswith(b" ")]] = True
         self.words: dict[str, bytes] = {}
@@ -110,22 +115,68 @@ class PrefixCounts(dict):
                 self.words[word] = steps_of(counts[at:at + len(word)])
                 at += len(word)
 
+    def lower_steps(self, text: str) -> tuple[bytes, list[str]]:
+        """Steps and pieces of a normalised text whose words have been learned."""
+        words = self.pieces.findall(text)
+        return b"".join([bytes(len(w)) if self.blank.match(w) else self.words[w] for w in words]), words
+
+    def changed(self, chunk: str) -> bytes:
+        """Steps of a chunk that normalising changes in length, from those of the changed text."""
+        clusters = self.clusters.findall(chunk)
+        normal = [self.encoder.normal(c) for c in clusters]
+        lower = "".join(normal)
+        steps, words = self.lower_steps(lower)
+        totals = np.concatenate(([0], np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)))
+        starts = np.cumsum([0, *map(len, words)])
+        counts, at = [], 0
+        for cluster, changed in zip(clusters, normal):
+            if len(cluster) > 1:  # parts of a cluster follow the last word before it
+                word = max(np.searchsorted(starts, at) - 1, 0)
+                if word and lower[starts[word] - 1] == "'":  # may still become a contraction
+                    word -= 1
+                start = int(starts[word])
+                before = lower[start:at]
+                counts += [totals[start] + len(self.encoder.ids(before + cluster[:i]))
+                           for i in range(1, len(cluster))]
+            at += len(changed)
+            counts.append(totals[at])
+        return steps_of(counts)
+
+    def around_special(self, chunk: str) -> bytes:
+        """Steps of a chunk with special tokens: plain text up to the last character of each one."""
+        parts, at = [], 0
+        found = list(self.special.finditer(chunk))
+        plain = [chunk[a:b] for a, b in zip([0, *(m.end() for m in found)],
+                                            [*(m.end() - 1 for m in found), len(chunk)])]
+        self.add({p for p in plain if p not in self})
+        for match, part in zip(found, plain):
+            steps = np.frombuffer(self[part], np.int8)
+            # The token is one, where its characters but the last were several.
+            parts += [self[part], steps_of([1 - int(steps[match.start() - at:].sum(dtype=np.int64))])]
+            at = match.end()
+        return b"".join([*parts, self[plain[-1]]])
+
     def add(self, chunks: set[str]) -> None:
         """Add the steps of chunks of text that hold no blank."""
-        split = {}
+        split, changed, new = {}, [], set()
         for chunk in chunks:
-            lower = self.encoder.normal(chunk)
-            if len(lower) != len(chunk) or not self.encoder.plain(chunk) \
-                    or self.special.search(chunk) \
-                    or not chunk.isascii() and not unicodedata.is_normalized("NFC", chunk):
+            if self.special.search(chunk):
+                self[chunk] = self.around_special(chunk)
+            elif not self.encoder.plain(chunk):
                 self[chunk] = steps_of(self.direct(chunk))
             else:
-                split[chunk] = self.pieces.findall(lower)
-        new = {w for words in split.values() for w in words if not self.blank.match(w)}
+                lower = self.encoder.normal(chunk)
+                if len(lower) != len(chunk) or not chunk.isascii() \
+                        and not unicodedata.is_normalized("NFC", chunk):
+                    changed.append(chunk)
+                else:
+                    split[chunk] = lower
+                new.update(w for w in self.pieces.findall(lower) if not self.blank.match(w))
         self.learn(new.difference(self.words))
-        for chunk, words in split.items():
-            self[chunk] = b"".join([bytes(len(w)) if self.blank.match(w) else self.words[w]
-                                    for w in words])
+        for chunk, lower in split.items():
+            self[chunk] = self.lower_steps(lower)[0]
+        for chunk in changed:
+            self[chunk] = self.changed(chunk)
 
     def steps(self, text: str) -> bytes:
         """The text's steps: a signed byte for each character."""

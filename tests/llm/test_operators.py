@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from dwellkit.llm import (embedding_dedup, fingerprints, html_text, lattice_lm, mixing, ngram_join,
                           packing, token_counts, token_files, toxicity)
-from dwellkit.llm.components import components
 from dwellkit.llm.encoders import encoder, tokenizer_file
+from dwellkit.operators.components import components
 
 DOCS = "doc_id bigint, text string, source string, lang string, score string, key string"
 WORD, BYTE = tokenizer_file("word_bpe_49k.json"), tokenizer_file("byte_bpe_50k.json")
@@ -67,6 +67,25 @@ def test_prefix_counts(spark):
     assert (row.n, row.k) == (2, len("one two "))
 
 
+def test_prefix_counts_of_odd_characters():
+    table, library, rng = token_counts.PrefixCounts(WORD), encoder(WORD).library, random.Random(5)
+    # Made-up texts: decomposed letters, capitals that lower to two characters, special tokens.
+    parts = [*"ab's.-19AB \n", "e\u0301", "\u0301", "İ", "<|endoftext|>", "<|endof", "\u1112\u1161\u11ab",
+             "Σ", "中", "'ve", "=\u0338"]
+    for text in ("".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(600)):
+        steps = np.cumsum(np.frombuffer(table.steps(text), np.int8), dtype=int)
+        assert steps.tolist() == [len(library.encode(text[:i], add_special_tokens=False).ids)
+                                  for i in range(1, len(text) + 1)], ascii(text)
+
+
+@pytest.mark.parametrize("odd", ["<|endoftext|>", "İ"])
+def test_prefix_counts_of_long_odd_texts_take_few_encodings(monkeypatch, odd):
+    table, text = token_counts.PrefixCounts(WORD), "ab" * 25_000 + odd + "cd" * 25_000
+    monkeypatch.setattr(table, "direct", None)  # would encode each prefix anew
+    count = int(np.frombuffer(table.steps(text), np.int8).sum(dtype=int))
+    assert count == len(encoder(WORD).library.encode(text, add_special_tokens=False).ids)
+
+
 def test_prefix_counts_with_a_full_memory(monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED", 3)
     table, library = token_counts.PrefixCounts(WORD), encoder(WORD).library
