@@ -30,6 +30,8 @@ SUMS = "centre int, cell int, total bigint"
 MOST_VALUES = 1000
 REST = "(other)"
 DIMENSIONS = ("source", "lang", "topic")
+#: Columns that ``mix`` adds to the documents.
+ADDED = ("topic", "n_tokens", "weight", "probability", "selected", "copies")
 
 
 def profile(text: bytes | None) -> tuple[int, np.ndarray]:
@@ -190,8 +192,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     def topic(stored: pd.Series) -> pd.Series:
         return pd.Series(nearest(points_of(pa.array(stored, pa.binary())), centres).astype(str))
 
-    added = ["topic", "n_tokens", "weight", "probability", "selected", "copies"]
-    plain = docs.drop(*added).withColumn("_d", described(F.col("text").cast("binary")))
+    plain = docs.drop(*ADDED).withColumn("_d", described(F.col("text").cast("binary")))
     full = plain.select(*[c for c in plain.columns if c != "_d"], "_d.*")
     # The largest thousand values, those with targets and REST bound what reaches the driver.
     sizes = found.withColumn("topic", topic("profile")).groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
@@ -236,5 +237,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
 
 def sample(docs: DataFrame, **settings) -> DataFrame:
     """The documents that ``mix`` takes, each as often as it says, with their own columns."""
-    taken = mix(docs, **settings).withColumn("_copy", F.explode(F.expr("array_repeat(0, int(copies))")))
-    return taken.select(docs.columns)
+    own = {c: f"_own_{c}" for c in docs.columns if c in ADDED}
+    taken = (mix(docs.withColumnsRenamed(own), **settings)
+             .withColumn("_copy", F.explode(F.expr("array_repeat(0, int(copies))"))))
+    return taken.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns))

@@ -297,6 +297,14 @@ def test_samples_meet_their_targets(spark, monkeypatch, most_values):
     assert sum(words.values()) / total == pytest.approx(0.8, abs=0.04)
 
 
+def test_samples_keep_columns_named_like_the_results(spark):
+    docs = docs_of(spark, sentences(50)).selectExpr("*", "-doc_id AS n_tokens", "'mine' AS topic", "text AS copies")
+    taken = mixing.sample(docs)
+    rows = taken.collect()
+    assert taken.columns == docs.columns and rows
+    assert all((r.n_tokens, r.topic, r.copies) == (-r.doc_id, "mine", r.text) for r in rows)
+
+
 def test_topics_when_one_text_fills_most_rows(spark):
     themes = [[f"{theme}{i}" for i in range(20)] for theme in ("sea", "law", "art", "tax")]
     rng = random.Random(6)
