@@ -46,8 +46,12 @@ def scrub_log(events: DataFrame, settings: DataFrame,
               utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> DataFrame:
     """The shareable log: consenting users, excluded hosts removed, URLs scrubbed, ``local_date``."""
     kept = exclude_hosts(consent_filter(events, settings), settings)
-    return kept.withColumn("url", scrub_url(F.col("url"))) \
-        .withColumn("local_date", day_to_date(local_day_index(F.col("ts"), utc_offset_ms)))
+    return with_local_date(kept.withColumn("url", scrub_url(F.col("url"))), utc_offset_ms)
+
+
+def with_local_date(events: DataFrame, utc_offset_ms: int = DEFAULT_UTC_OFFSET_MS) -> DataFrame:
+    """Events with ``local_date``, the calendar date of ``ts``."""
+    return events.withColumn("local_date", day_to_date(local_day_index(F.col("ts"), utc_offset_ms)))
 
 
 def scrubbed_urls(events: DataFrame) -> DataFrame:

@@ -37,11 +37,14 @@ def categorize_sites(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def privacy_scrub_log(spark: SparkSession, source_dir: str, table_path: str | None = None) -> DataFrame:
-    """Write the shareable log partitioned by local date; a rerun replaces its partitions."""
+    """Write the shareable log partitioned by local date; a rerun replaces its partitions.
+
+    Dates on which nobody consents any more are emptied.
+    """
     path = table_path or f"{run_dir(spark, 'scrubbed_log')}/log"
-    log = P.scrub_log(spread(read_table(spark, source_dir, "raw_events")),
-                      read_table(spark, source_dir, "user_settings"))
-    replace_partitions(log, path, "local_date")
+    events = read_table(spark, source_dir, "raw_events")
+    log = P.scrub_log(spread(events), read_table(spark, source_dir, "user_settings"))
+    replace_partitions(log, path, "local_date", covered=P.with_local_date(events))
     return spark.read.parquet(path).select(*log.columns)
 
 

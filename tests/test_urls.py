@@ -54,3 +54,21 @@ def test_scrub_log_rerun_replaces_partitions(spark, sf0001, tmp_path):
     n1 = PP.privacy_scrub_log(spark, sf0001, table_path=path).count()
     n2 = PP.privacy_scrub_log(spark, sf0001, table_path=path).count()
     assert n1 == n2 > 0
+
+
+def test_scrub_log_forgets_dates_without_consent(spark, tmp_path):
+    day = 86_400_000
+    events = spark.createDataFrame(
+        [(1, 0, "a"), (2, 5 * day, "b"), (3, 5 * day, "a"), (4, 9 * day, "b"), (5, None, "b")],
+        "id long, ts long, user_id string").selectExpr("*", "'https://x.example/?q' AS url", "'x.example' AS host")
+    events.write.parquet(f"{tmp_path}/raw_events.parquet")
+
+    def ids(enabled):
+        settings = spark.createDataFrame([("b", enabled, [])], "user_id string, enabled boolean, exclude_hosts array<string>")
+        settings.write.mode("overwrite").parquet(f"{tmp_path}/user_settings.parquet")
+        return sorted(r.id for r in PP.privacy_scrub_log(spark, str(tmp_path), f"{tmp_path}/log").collect())
+
+    assert ids(True) == [1, 2, 3, 4, 5]
+    assert ids(False) == [1, 3]
+    assert ids(False) == [1, 3]
+    assert ids(True) == [1, 2, 3, 4, 5]
