@@ -10,6 +10,7 @@ heavy user costs no more memory than its number of hosts in a period.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,8 @@ SNS_ENT_CATEGORIES = ("sns", "entertainment")
 BOUNCE_MAX_MS = 10_000
 LATE_NIGHT_END_HOUR = 6
 TOP_HOSTS = 5
+#: Events for one task of a range join, about; more of them get more tasks, not larger ones.
+TASK_EVENTS = 500_000
 
 
 def _is_search_category(category: Column) -> Column:
@@ -203,18 +206,28 @@ def range_metrics(events: DataFrame, ranges: DataFrame, range_key: str,
 
     A range join without a cross product: each range is exploded into the
     UTC days it touches and joined to the events of that user and day, then
-    filtered to the exact bounds.  Ranges with no events get zeros, and a
-    false ``has_events``.
+    filtered to the exact bounds.  Parts are made per range and day where the
+    join leaves the rows, then added up per range.  Ranges with no events get
+    zeros, and a false ``has_events``.
     """
+    tasks = math.ceil(events.count() / TASK_EVENTS)
+    enough = tasks <= int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(df: DataFrame, *keys: str) -> DataFrame:
+        return df if enough else df.repartition(tasks, *keys)
+
     r = ranges.select(range_key, "user_id", "start_ms", "end_ms")
     buckets = r.withColumn("bucket", F.explode(F.sequence(
         F.floor(F.col("start_ms") / DAY_MS), F.floor(F.col("end_ms") / DAY_MS))))
     ev = events.select(*METRIC_INPUT_COLUMNS) \
         .withColumn("bucket", F.floor(F.col("ts") / DAY_MS)) \
         .withColumn("hour", local_hour(F.col("ts"), utc_offset_ms))
-    joined = ev.join(buckets, ["user_id", "bucket"]) \
+    day = ["user_id", "bucket"]
+    joined = deal(ev, *day).join(deal(buckets, *day), day) \
         .where(F.col("ts").between(F.col("start_ms"), F.col("end_ms")))
-    m = grouped_metrics(joined, [range_key]).withColumn("has_events", F.lit(True))
+    parts = host_parts(joined, [*day, range_key]).drop(*day)
+    m = combine_parts(merge_parts(deal(parts, range_key), [range_key]), [range_key]) \
+        .withColumn("has_events", F.lit(True))
     zeros = {c: (0 if c == "search_freq" else 0.0) for c in METRIC_COLUMNS} | {"has_events": False}
     return r.join(m, range_key, "left").fillna(zeros)
 

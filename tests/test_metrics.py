@@ -74,6 +74,19 @@ def test_empty_range_gives_zeros(spark):
     assert out[2]["total_usage"] == 2.5
 
 
+def test_a_range_join_gets_more_tasks_for_more_events(spark, monkeypatch):
+    rows = [(f"u{i % 7}", i * 3_600_000, "dwell", f"h{i % 11}", "sns", 1000 * i, None) for i in range(900)]
+    events = spark.createDataFrame(rows, SCHEMA)
+    ranges = spark.createDataFrame([(i, f"u{i % 8}", i * 40_000_000, i * 40_000_000 + 604_800_000) for i in range(60)],
+                                   "rid long, user_id string, start_ms long, end_ms long")
+    usual = M.range_metrics(events, ranges, "rid").orderBy("rid").collect()
+    monkeypatch.setattr(M, "TASK_EVENTS", 50)
+    many = M.range_metrics(events, ranges, "rid")
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 18), REPARTITION_BY_NUM") == 3
+    assert many.orderBy("rid").collect() == usual and sum(r.has_events for r in usual) > 30
+
+
 def test_top_hosts_ties_and_nulls(spark):
     rows = [("u1", ms("2025-09-01 01:00:00"), "dwell", h, "other", d, None)
             for h, d in [("b", 10), ("a", 10), (None, 50), ("c", None), ("d", 5), ("e", 1), ("f", 7)]]
